@@ -212,3 +212,6 @@ BEST_SELLERS_BY_FACETS_SQL = report_sql(
 BEST_SELLERS_BY_SEASON_SQL = report_sql(
     DEFAULT_AS_OF, DEFAULT_AS_OF, brand=DEFAULT_BRAND, seasons=EXAMPLE_SEASONS
 )
+BEST_SELLERS_SNAPSHOT_REFRESH_SQL = report_sql(
+    DEFAULT_AS_OF, DEFAULT_AS_OF, key_columns=("as_of", "brd_cd")
+)

@@ -69,6 +69,15 @@ TABLE_SCHEMAS = {
     "purchase_orders": PURCHASE_ORDERS,
 }
 
+# The brand x style x week roll-up (the stored sales mart).
+STYLE_WEEK = _struct(
+    "brd_cd string, style_cd string, end_dt date, repr_cd string, "
+    "parent_prdt_kind_nm string, prdt_nm string, tag_price long, sale_amt long, "
+    "sale_tag long, sale_qty long, sale_qty_rtl long, sale_qty_notax long, "
+    "sale_qty_rfdome long, sale_qty_dutyrfdome long, wh_stock_qty long, stock_qty long, "
+    "ac_stor_qty_kor long, ac_sale_qty_cns long"
+)
+
 # The 26 columns of the best-seller report, in order.
 REPORT = _struct(
     "ranking long, rank_growth string, rank_check long, ranking_2wks long, "
@@ -83,6 +92,12 @@ REPORT = _struct(
 
 REPORT_COLUMNS = tuple(f.name for f in REPORT.fields)
 
+# The stored best-seller snapshot: the report keyed by report week and brand.
+SNAPSHOT = T.StructType(
+    [T.StructField("as_of", T.DateType()), T.StructField("brd_cd", T.StringType())]
+    + list(REPORT.fields)
+)
+
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column or stores it with another type."""
