@@ -11,7 +11,8 @@ week of a date range (a backfill):
 
 1. The fact is read once, restricted to the brands and to the weeks from
    the earliest history week to the last report week (pushed into the scan),
-   joined to the product master and rolled up to brand x style x week.
+   joined to the product master and rolled up to brand x style x week; the
+   roll-up is checkpointed so later branches do not scan the fact again.
 2. The style weeks of the report weeks and of the weeks ``compare_weeks_ago``
    earlier are ranked within brand and week.
 3. The report week's top ``top_n`` are the winners.  Everything else - the
@@ -65,6 +66,7 @@ from merchwise.operators.joins import (
 from merchwise.operators.ranking import rank_styles
 from merchwise.params import ReportParams, as_date
 from merchwise.schemas import REPORT_COLUMNS
+from merchwise.session import shared_dir
 from merchwise.sources.tables import Tables
 
 WeekTest = Callable[[Column], Column]
@@ -92,8 +94,18 @@ def _report_rows(
     is_report_week: WeekTest,
     params: ReportParams,
 ) -> DataFrame:
-    """Report rows keyed by ``brd_cd`` and ``as_of`` (the report week)."""
-    sw = style_week(tables, brands, first - dt.timedelta(days=params.history_days), last, params)
+    """Report rows keyed by ``brd_cd`` and ``as_of`` (the report week).
+
+    The style-week slice feeds four branches that each need other columns;
+    left to Catalyst, each branch would prune its own copy and re-scan the
+    fact.  A reliable checkpoint to the shared folder makes the fact scan
+    happen once; the slice holds one row per brand, style and week, far
+    fewer than the fact rows it sums.
+    """
+    shared_dir(tables.weekly_sales.sparkSession)
+    sw = style_week(
+        tables, brands, first - dt.timedelta(days=params.history_days), last, params
+    ).checkpoint()
 
     # Rank the report weeks and the weeks they are compared with.
     shift = params.compare_days
