@@ -9,9 +9,9 @@ from merchwise.plans import clusters, estimates, forecast, graph
 from merchwise.sources.tables import load_tables, scan_purchase_orders, scan_weekly_sales
 
 
-def approx_distinct_styles(spark: SparkSession, source: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_styles(spark: SparkSession, source: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct products and styles sold per brand week."""
-    return estimates.approx_distinct_styles(load_tables(spark, source), rsd)
+    return estimates.approx_distinct_styles(load_tables(spark, source), lg_config_k)
 
 
 def approx_asp_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -13,20 +13,23 @@ from merchwise.sources.tables import Tables
 QUARTILES = (0.25, 0.5, 0.75, 0.9)
 
 
-def approx_distinct_styles(tables: Tables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products and styles sold per brand week (HyperLogLog++).
-
-    ``rsd`` is the relative standard deviation of each estimate; 0.01 keeps
-    estimates well within 5% of the exact counts.  Sketches merge per task
-    before the shuffle, so a hot brand week costs no more than a cold one.
+def approx_distinct_styles(tables: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct products and styles sold per brand week.
+
+    Uses DataSketches HLL sketches: small sets are kept as exact coupon
+    lists, large ones as 2^lg_config_k registers (relative standard error
+    about 1.04 / 2^(lg_config_k/2), 0.8% at 14), so estimates stay well
+    within 5% at any size and are never 0 for a non-empty group.  Sketches
+    merge per task before the shuffle, so a hot brand week costs no more
+    than a cold one.
     """
     master = tables.products.select("prdt_cd", "style_cd").filter(F.col("prdt_cd").isNotNull())
     rows = fact_rows(tables.weekly_sales).select("brd_cd", "end_dt", "prdt_cd").join(
         master, "prdt_cd", "left"
     )
     return rows.groupBy("brd_cd", "end_dt").agg(
-        F.approx_count_distinct("prdt_cd", rsd).cast("long").alias("products_est"),
-        F.approx_count_distinct("style_cd", rsd).cast("long").alias("styles_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("prdt_cd", lg_config_k)).cast("long").alias("products_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("style_cd", lg_config_k)).cast("long").alias("styles_est"),
     )
 
 
