@@ -213,6 +213,16 @@ def _report_rows(
     ).drop("_row")
 
 
+def _ordered(rows: DataFrame, *order) -> DataFrame:
+    """Sort the final report rows.
+
+    The report holds at most ``top_n`` rows per brand and week, so it is
+    sorted in one partition; a global sort would add a sampling job and a
+    range shuffle for a handful of rows.
+    """
+    return rows.coalesce(1).sortWithinPartitions(*order)
+
+
 def _single_week(as_of: dt.date) -> WeekTest:
     return lambda c: c == F.lit(as_of)
 
@@ -234,7 +244,7 @@ def best_sellers_for_brand(
     """
     as_of = as_date(as_of)
     rows = _report_rows(tables, [brand], as_of, as_of, _single_week(as_of), params)
-    return rows.orderBy("ranking", F.asc_nulls_last("image_name")).select(*REPORT_COLUMNS)
+    return _ordered(rows, "ranking", F.asc_nulls_last("image_name")).select(*REPORT_COLUMNS)
 
 
 def best_sellers(
@@ -256,7 +266,7 @@ def best_sellers_all_brands(
     """Every brand's report for one week in one job, with a leading ``brd_cd``."""
     as_of = as_date(as_of)
     rows = _report_rows(tables, brands, as_of, as_of, _single_week(as_of), params)
-    return rows.orderBy("brd_cd", "ranking", F.asc_nulls_last("image_name")).select(
+    return _ordered(rows, "brd_cd", "ranking", F.asc_nulls_last("image_name")).select(
         "brd_cd", *REPORT_COLUMNS
     )
 
@@ -275,7 +285,7 @@ def best_sellers_backfill(
     """
     first, last = as_date(first), as_date(last)
     rows = _report_rows(tables, brands, first, last, _sundays_between(first, last), params)
-    return rows.orderBy("as_of", "brd_cd", "ranking", F.asc_nulls_last("image_name")).select(
+    return _ordered(rows, "as_of", "brd_cd", "ranking", F.asc_nulls_last("image_name")).select(
         "as_of", "brd_cd", *REPORT_COLUMNS
     )
 
