@@ -86,7 +86,7 @@ def style_week(
     return style_week_rollup(joined, apparel_kind=params.apparel_kind)
 
 
-def _report_rows(
+def report_rows(
     tables: Tables,
     brands: Iterable[str] | None,
     first: dt.date,
@@ -168,9 +168,27 @@ def _report_rows(
         images,
     )
 
+    report = project_report(enriched, params)
+
+    # The limit comes after the image join: repeated default images take
+    # places of their own, ordered by image name.
+    w = Window.partitionBy("brd_cd", "as_of").orderBy(
+        F.asc("ranking"), F.asc_nulls_last("image_name")
+    )
+    return report.withColumn("_row", F.row_number().over(w)).filter(
+        F.col("_row") <= params.top_n
+    ).drop("_row")
+
+
+def project_report(enriched: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """Derive the metrics and select the report columns (with ``brd_cd`` and ``as_of``).
+
+    ``enriched`` holds the winners' style-week measures with their previous
+    rank, history, trailing units, price list, manufacturers and image.
+    """
     avg4 = idiv("_recent_qty", params.average_weeks)
     ranking_2wks, rank_check = rank_delta("ranking", "prev_ranking")
-    report = enriched.select(
+    return enriched.select(
         "brd_cd",
         "as_of",
         F.col("ranking"),
@@ -203,15 +221,6 @@ def _report_rows(
         "mfac_compy_nm_list",
     )
 
-    # The limit comes after the image join: repeated default images take
-    # places of their own, ordered by image name.
-    w = Window.partitionBy("brd_cd", "as_of").orderBy(
-        F.asc("ranking"), F.asc_nulls_last("image_name")
-    )
-    return report.withColumn("_row", F.row_number().over(w)).filter(
-        F.col("_row") <= params.top_n
-    ).drop("_row")
-
 
 def _ordered(rows: DataFrame, *order) -> DataFrame:
     """Sort the final report rows.
@@ -243,7 +252,7 @@ def best_sellers_for_brand(
     text.  An unknown brand or a week without sales gives an empty report.
     """
     as_of = as_date(as_of)
-    rows = _report_rows(tables, [brand], as_of, as_of, _single_week(as_of), params)
+    rows = report_rows(tables, [brand], as_of, as_of, _single_week(as_of), params)
     return _ordered(rows, "ranking", F.asc_nulls_last("image_name")).select(*REPORT_COLUMNS)
 
 
@@ -265,7 +274,7 @@ def best_sellers_all_brands(
 ) -> DataFrame:
     """Every brand's report for one week in one job, with a leading ``brd_cd``."""
     as_of = as_date(as_of)
-    rows = _report_rows(tables, brands, as_of, as_of, _single_week(as_of), params)
+    rows = report_rows(tables, brands, as_of, as_of, _single_week(as_of), params)
     return _ordered(rows, "brd_cd", "ranking", F.asc_nulls_last("image_name")).select(
         "brd_cd", *REPORT_COLUMNS
     )
@@ -284,7 +293,7 @@ def best_sellers_backfill(
     weeks are computed together in one job, not one job per week.
     """
     first, last = as_date(first), as_date(last)
-    rows = _report_rows(tables, brands, first, last, _sundays_between(first, last), params)
+    rows = report_rows(tables, brands, first, last, _sundays_between(first, last), params)
     return _ordered(rows, "as_of", "brd_cd", "ranking", F.asc_nulls_last("image_name")).select(
         "as_of", "brd_cd", *REPORT_COLUMNS
     )
