@@ -67,6 +67,23 @@ def validate_and_publish(
     quarantine.replace_all(tagged.filter(F.col("reason").isNotNull()))
 
 
+def touched_partitions(keys: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The distinct partition keys of a batch, and a static filter covering them.
+
+    The keys are partition metadata - at most weeks x brands rows - so they
+    are fetched to the driver and turned into IN-lists that Spark uses to
+    prune partitions before listing and reading any files.  The semi-join
+    on the exact keys then drops the combinations the IN-lists let through.
+    """
+    distinct = keys.select(*columns).distinct()
+    rows = distinct.collect()
+    cond = F.lit(True)
+    for i, c in enumerate(columns):
+        values = sorted({r[i] for r in rows if r[i] is not None})
+        cond = cond & F.col(c).isin(values)
+    return distinct, cond
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one greatest by ``order``, then by all other columns.
 
@@ -94,8 +111,8 @@ def merge_weekly_sales(spark: SparkSession, curated: PublishedTable, batch: Data
     rows = batch.select(*curated.schema.fieldNames()).filter(
         F.col("prdt_cd").isNotNull() & F.col("brd_cd").isNotNull() & F.col("end_dt").isNotNull()
     )
-    touched = rows.select(*FACT_PARTITIONS).distinct()
-    existing = curated.read(spark).join(touched, list(FACT_PARTITIONS), "left_semi")
+    touched, prune = touched_partitions(rows, FACT_PARTITIONS)
+    existing = curated.read(spark).filter(prune).join(touched, list(FACT_PARTITIONS), "left_semi")
     merged = latest_per_key(existing.unionByName(rows), FACT_KEY, ["load_ts"])
     return curated.replace_partitions(merged, touched)
 
@@ -141,12 +158,12 @@ class StyleWeekMart:
         self.landing.replace_partitions(
             rows, spark.createDataFrame([(batch_id,)], "batch_id string")
         )
-        touched = (
-            rows.filter(F.col("brd_cd").isNotNull() & F.col("end_dt").isNotNull())
-            .select(*MART_PARTITIONS)
-            .distinct()
+        touched, prune = touched_partitions(
+            rows.filter(F.col("brd_cd").isNotNull() & F.col("end_dt").isNotNull()), MART_PARTITIONS
+        )
+        loaded = (
+            self.landing.read(spark).filter(prune).join(touched, list(MART_PARTITIONS), "left_semi")
         )
-        loaded = self.landing.read(spark).join(touched, list(MART_PARTITIONS), "left_semi")
         rollup = style_week_rollup(join_sales_products(loaded, products))
         return self.mart.replace_partitions(rollup, touched)
 

@@ -203,3 +203,26 @@ def test_facet_and_season_filters_restrict_sales(spark):
     assert column(kids, "prdt_cd") == ["A"]
     assert best_sellers_by_season(tables, AS_OF, "M", ["23S_SPRING"]).count() == 5
     assert best_sellers_by_season(tables, AS_OF, "M", ["22F_FALL"]).count() == 0
+
+
+def test_rows_outside_the_brand_and_weeks_do_not_matter(spark):
+    data = base_rows()
+    # Made-up extra sales: another brand, and weeks before the history and after the report week.
+    data["weekly_sales"] += [
+        sales_row("C1", "ZZ", AS_OF, other_measures(99999999, 999)),
+        sales_row("C1", "M", dt.date(2022, 12, 11), other_measures(99999999, 999)),
+        sales_row("C1", "M", dt.date(2023, 4, 2), other_measures(99999999, 999)),
+    ]
+    assert [tuple(r) for r in report(spark, data).collect()] == [
+        tuple(r) for r in report(spark).collect()
+    ]
+
+
+def test_catalog_source_reads_managed_tables(spark, tmp_path):
+    from merchwise.jobs import reports
+
+    tables = make_tables(spark)
+    for name in ("weekly_sales", "products", "style_images", "purchase_orders"):
+        getattr(tables, name).createOrReplaceTempView(name)
+    got = reports.best_sellers(spark, "catalog:")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in report(spark).collect()]
