@@ -29,26 +29,40 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 class KeyedUpdates:
-    """Per-batch updates of keyed values, published under ``root``."""
+    """Per-batch updates of keyed values, published under ``root``.
 
-    def __init__(self, root: str, schema: T.StructType, keys: Sequence[str]):
+    Stored partitioned by ``partition_cols`` (taken from the values, e.g. the
+    week) and the batch id, so readers of a few weeks list and read only
+    those weeks' updates.
+    """
+
+    def __init__(
+        self,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        partition_cols: Sequence[str] = ("end_dt",),
+    ):
         self.keys = list(keys)
         self.schema = schema
+        self.partition_cols = list(partition_cols)
         self.table = PublishedTable(
-            root, T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]), [BATCH]
+            root,
+            T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]),
+            [*self.partition_cols, BATCH],
         )
 
     def publish(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
         rows = updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        self.table.replace_partitions(rows, spark.createDataFrame([(batch_id,)], f"{BATCH} long"))
+        self.table.replace_partitions(rows, rows.select(*self.partition_cols, BATCH).distinct())
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest value of every key."""
+    def current(self, spark: SparkSession, where=None) -> DataFrame:
+        """The latest value of every key (optionally of the partitions ``where`` selects)."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = self.table.read(spark).groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), BATCH).alias("_v")
-        )
+        updates = self.table.read(spark)
+        if where is not None:
+            updates = updates.filter(where)
+        latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
@@ -139,8 +153,11 @@ class StyleWeekStream:
         updates = updates.persist()
         try:
             self.totals.publish(updates, batch_id)
-            touched = updates.select("end_dt").distinct()
-            current = self.totals.current(spark).join(touched, ["end_dt"], "left_semi")
+            # The touched weeks are partition keys (bounded by the weeks in
+            # the data); as an IN-list they prune the updates read back.
+            weeks = sorted(r[0] for r in updates.select("end_dt").distinct().collect())
+            touched = spark.createDataFrame([(w,) for w in weeks], "end_dt date")
+            current = self.totals.current(spark, F.col("end_dt").isin(weeks))
             ranked = top_styles(current, self.n).select(*TOP_TEN.fieldNames())
             self.top_ten.replace_partitions(ranked, touched)
         finally:
