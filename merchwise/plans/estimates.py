@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from merchwise.functions.arith import net, rdiv
 from merchwise.operators.aggregates import NET_PAIRS
 from merchwise.plans.weekly import fact_rows
+from merchwise.session import shared_dir
 from merchwise.sources.tables import Tables
 
 QUARTILES = (0.25, 0.5, 0.75, 0.9)
@@ -64,17 +65,20 @@ def approx_asp_quantiles(
 def heavy_hitter_styles(tables: Tables, phi: float = 0.001) -> DataFrame:
     """Styles taking at least ``phi`` of all net units.
 
-    Units are summed per style with map-side combining, and the total is
-    taken from those per-style sums, so the fact is read once.  The counts
+    Units are summed per style with map-side combining and the per-style
+    sums (one row per style) are checkpointed; the total and the filter
+    both read them, so the fact is read once.  The counts
     are exact, which meets any error bound ``eps``.
     """
     sales = tables.weekly_sales.select("prdt_cd", *NET_PAIRS["sale_qty"])
     master = tables.products.select("prdt_cd", "style_cd").filter(F.col("prdt_cd").isNotNull())
+    shared_dir(tables.weekly_sales.sparkSession)
     units = (
         sales.join(master, "prdt_cd")
         .filter(F.col("style_cd").isNotNull())
         .groupBy("style_cd")
         .agg(F.sum(net(*NET_PAIRS["sale_qty"])).alias("qty_est"))
+        .checkpoint()
     )
     total = units.agg(F.sum("qty_est")).scalar()
     return units.filter(F.col("qty_est") >= total * F.lit(phi)).select("style_cd", "qty_est")

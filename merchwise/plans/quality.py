@@ -50,16 +50,13 @@ def _key_not_null() -> Column:
 def weekly_sales_validation_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
     """How many fact rows break each data-quality rule; all seven rules always listed."""
     distinct = distinct_rows_with_copies(sales.select(*FACT_COLUMNS))
-    versions = (
-        distinct.filter(_key_not_null())
-        .groupBy(*FACT_KEY)
-        .agg(F.count(F.lit(1)).alias("_versions"))
-    )
+    # Distinct versions per key, counted over the key's own rows (a window
+    # instead of an aggregate joined back, so the fact is read once).
+    versions = F.when(
+        _key_not_null(), F.count(F.lit(1)).over(Window.partitionBy(*FACT_KEY))
+    ).alias("_versions")
     known = products.select(F.col("prdt_cd").alias("_known")).filter(F.col("_known").isNotNull()).distinct()
-    rows = (
-        distinct.join(versions, list(FACT_KEY), "left")
-        .join(known, F.col("prdt_cd") == F.col("_known"), "left")
-    )
+    rows = distinct.select("*", versions).join(known, F.col("prdt_cd") == F.col("_known"), "left")
     copies = F.col("copies")
 
     def count_if(cond: Column) -> Column:

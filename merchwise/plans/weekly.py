@@ -67,17 +67,25 @@ def weekly_style_ranking(tables: Tables) -> DataFrame:
     return rank_styles(sw)
 
 
+def _day(c: str = "end_dt"):
+    return F.datediff(F.col(c), F.lit(dt.date(1970, 1, 1)))
+
+
+def week_shift(value: str, days: int, partition=("brd_cd", "style_cd")):
+    """``value`` of the same partition exactly ``days`` days earlier (or later if negative).
+
+    A range frame over the partition's own dates: one pass, no self-join,
+    and a missing week gives NULL instead of the last week that has rows.
+    """
+    w = Window.partitionBy(*partition).orderBy(_day()).rangeBetween(-days, -days)
+    return F.max(value).over(w)
+
+
 def rank_movement_history(tables: Tables, weeks_ago: int = 1) -> DataFrame:
     """Each ranked style week with its rank ``weeks_ago`` weeks earlier."""
     ranked = weekly_style_ranking(tables)
-    shift = 7 * weeks_ago
-    previous = ranked.filter(F.col("style_cd").isNotNull()).select(
-        "brd_cd",
-        "style_cd",
-        F.date_add("end_dt", shift).alias("end_dt"),
-        F.col("ranking").alias("prev_ranking"),
-    )
-    joined = ranked.join(previous, ["brd_cd", "style_cd", "end_dt"], "left")
+    prev = F.when(F.col("style_cd").isNotNull(), week_shift("ranking", 7 * weeks_ago))
+    joined = ranked.withColumn("prev_ranking", prev)
     ranking_2wks, rank_check = rank_delta("ranking", "prev_ranking")
     return joined.select(
         "brd_cd",
@@ -272,14 +280,15 @@ def markdown_depth_by_category(tables: Tables) -> DataFrame:
 
 
 def year_over_year_brand_week(sales: DataFrame, days: int = 364) -> DataFrame:
-    """Each brand week's net amount against the same week ``days`` days earlier."""
+    """Each brand week's net amount against the same week ``days`` days earlier.
+
+    The earlier week is read from a range frame over the brand's weekly
+    totals (one row per week), so the fact is aggregated once.
+    """
     weekly = fact_rows(sales).groupBy("brd_cd", "end_dt").agg(
         net_sum(*NET_PAIRS["sale_amt"]).alias("sale_amt")
     )
-    prior = weekly.select(
-        "brd_cd", F.date_add("end_dt", days).alias("end_dt"), F.col("sale_amt").alias("prior_amt")
-    )
-    joined = weekly.join(prior, ["brd_cd", "end_dt"], "left")
+    joined = weekly.withColumn("prior_amt", week_shift("sale_amt", days, ("brd_cd",)))
     return joined.select(
         "brd_cd", "end_dt", "sale_amt", "prior_amt",
         F.when(
@@ -315,31 +324,60 @@ def best_sellers_by_category(tables: Tables, n: int = 10) -> DataFrame:
 
 
 def top_ten_entrants_dropouts(tables: Tables, n: int = 10) -> DataFrame:
-    """Styles entering or leaving each brand's weekly top ``n`` against the week before."""
+    """Styles entering or leaving each brand's weekly top ``n`` against the week before.
+
+    Each style's rank a week earlier and a week later come from range
+    frames over its own weekly series; a style leaving the top ``n`` after
+    week V is reported at V + 7 when the brand has style weeks then.
+    """
     ranked = weekly_style_ranking(tables).select("brd_cd", "end_dt", "style_cd", "ranking")
-    named = ranked.filter(F.col("style_cd").isNotNull())
-    top = named.filter(F.col("ranking") <= n)
-    shifted = named.select(
-        "brd_cd", "style_cd", F.date_add("end_dt", 7).alias("end_dt"),
-        F.col("ranking").alias("prev_ranking"),
+    named = ranked.filter(F.col("style_cd").isNotNull()).select(
+        "*",
+        week_shift("ranking", 7).alias("prev_ranking"),
+        week_shift("ranking", -7).alias("next_ranking"),
     )
-    top_before = shifted.filter(F.col("prev_ranking") <= n)
-    keys = ["brd_cd", "style_cd", "end_dt"]
-    brand_weeks = ranked.select("brd_cd", "end_dt").distinct()
 
-    entered = (
-        top.join(top_before.select(*keys), keys, "left_anti")
-        .join(shifted, keys, "left")
-        .select(*keys, F.lit("entered").alias("change"), "ranking", "prev_ranking")
-    )
-    dropped = (
-        top_before.join(brand_weeks, ["brd_cd", "end_dt"], "left_semi")
-        .join(top.select(*keys), keys, "left_anti")
-        .join(named, keys, "left")
-        .select(*keys, F.lit("dropped").alias("change"), "ranking", "prev_ranking")
+    def outside(c: str):
+        return F.col(c).isNull() | (F.col(c) > n)
+
+    top = F.col("ranking") <= n
+    # Each style week emits up to two events in one pass: entering at its
+    # own week, and leaving at the week after.
+    events = named.select(
+        "brd_cd",
+        "style_cd",
+        F.explode(
+            F.array(
+                F.when(
+                    top & outside("prev_ranking"),
+                    F.struct(
+                        F.col("end_dt").alias("end_dt"),
+                        F.lit("entered").alias("change"),
+                        F.col("ranking").alias("ranking"),
+                        F.col("prev_ranking").alias("prev_ranking"),
+                    ),
+                ),
+                F.when(
+                    top & outside("next_ranking"),
+                    F.struct(
+                        F.date_add("end_dt", 7).alias("end_dt"),
+                        F.lit("dropped").alias("change"),
+                        F.col("next_ranking").alias("ranking"),
+                        F.col("ranking").alias("prev_ranking"),
+                    ),
+                ),
+            )
+        ).alias("e"),
+    ).filter(F.col("e").isNotNull())
+    flat = events.select("brd_cd", "e.end_dt", "style_cd", "e.change", "e.ranking", "e.prev_ranking")
+    # A departure counts only in a week the brand has style weeks.
+    brand_weeks = (
+        ranked.filter(F.col("ranking") == 1).select("brd_cd", "end_dt").withColumn("_active", F.lit(True))
     )
-    return entered.unionByName(dropped).select(
-        "brd_cd", "end_dt", "style_cd", "change", "ranking", "prev_ranking"
+    return (
+        flat.join(brand_weeks, ["brd_cd", "end_dt"], "left")
+        .filter((F.col("change") == "entered") | F.col("_active").isNotNull())
+        .select("brd_cd", "end_dt", "style_cd", "change", "ranking", "prev_ranking")
     )
 
 
@@ -413,19 +451,17 @@ def manufacturer_sales(tables: Tables, start=None, end=None, countries=ORDER_COU
 def launch_curve(tables: Tables, weeks: int = 8) -> DataFrame:
     """Weekly net units of each brand style in its first ``weeks`` weeks after launch.
 
-    Launch is the first week with positive net units.  Each style meets
-    at most ``weeks`` of its own style weeks in the join.
+    Launch is the first week with positive net units, taken with a window
+    over the style's own weeks; its first ``weeks`` weeks are then pivoted.
     """
     sw = style_weeks(tables).filter(F.col("style_cd").isNotNull()).select(
         "brd_cd", "style_cd", "end_dt", "sale_qty"
     )
-    launch = (
-        sw.groupBy("brd_cd", "style_cd")
-        .agg(F.min(F.when(F.col("sale_qty") > 0, F.col("end_dt"))).alias("launch_dt"))
-        .filter(F.col("launch_dt").isNotNull())
+    first_sale = F.min(F.when(F.col("sale_qty") > 0, F.col("end_dt"))).over(
+        Window.partitionBy("brd_cd", "style_cd")
     )
     offset = F.datediff("end_dt", "launch_dt")
-    window = sw.join(launch, ["brd_cd", "style_cd"]).filter(
+    window = sw.withColumn("launch_dt", first_sale).filter(F.col("launch_dt").isNotNull()).filter(
         (offset >= 0) & (offset <= 7 * (weeks - 1)) & (F.pmod(offset, F.lit(7)) == 0)
     ).withColumn("_i", (offset / 7).cast("int"))
     agg = window.groupBy("brd_cd", "style_cd", "launch_dt").agg(
