@@ -1,6 +1,6 @@
-"""Weekly merchandising analytics jobs and their DuckDB reference statements.
+"""Weekly merchandising analytics jobs and their DuckDB restatements.
 
-Jobs take ``(spark, source, **params)``; the reference statements restate
+Jobs take ``(spark, source, **params)``; the restatements express
 each job's rules for its default parameters over the four tables.
 """
 

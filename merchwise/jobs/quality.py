@@ -1,4 +1,4 @@
-"""Data-quality jobs and their DuckDB reference statements."""
+"""Data-quality jobs and their DuckDB restatements."""
 
 from __future__ import annotations
 

@@ -200,7 +200,7 @@ QUALIFY row_number() OVER (PARTITION BY a.brd_cd, a.as_of
 """
 
 
-# Reference statements for the default parameters of each job.
+# DuckDB restatements for the default parameters of each job.
 BEST_SELLERS_SQL = report_sql(DEFAULT_AS_OF, DEFAULT_AS_OF, brand=DEFAULT_BRAND)
 BEST_SELLERS_ALL_BRANDS_SQL = report_sql(DEFAULT_AS_OF, DEFAULT_AS_OF, key_columns=("brd_cd",))
 BEST_SELLERS_BACKFILL_SQL = report_sql(

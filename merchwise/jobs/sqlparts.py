@@ -1,6 +1,6 @@
-"""Shared fragments of the DuckDB reference queries used to test the jobs.
+"""Shared fragments of the DuckDB restatements used to test the jobs.
 
-The reference queries restate each job's rules in plain SQL (joins and
+The restatements express each job's rules in plain SQL (joins and
 window functions, no shared code with the Spark plans) so that the tests
 compare two independent formulations.  Integer ratios are rounded half away
 from zero exactly, in HUGEINT.

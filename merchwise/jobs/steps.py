@@ -4,7 +4,7 @@ The report is built from these steps (see ``merchwise.plans.best_sellers``);
 running one on its own shows its output for inspection, testing or reuse in
 another job.  Report-week steps default to the report week ending
 2023-03-19 and work for all brands at once.  Every job has a DuckDB
-reference statement next to it.
+DuckDB restatement next to it.
 """
 
 from __future__ import annotations

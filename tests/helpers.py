@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference runs and row comparison."""
+"""Shared test helpers: DuckDB runs and row comparison."""
 
 from __future__ import annotations
 
