@@ -133,6 +133,7 @@ def merge_products(spark: SparkSession, master: PublishedTable, delivery: DataFr
 
 
 MART_PARTITIONS = ("end_dt", "brd_cd")
+LANDING_PARTITION = "end_dt"
 
 
 class StyleWeekMart:
@@ -144,13 +145,13 @@ class StyleWeekMart:
     """
 
     def __init__(self, root: str, mart_schema: T.StructType):
-        # Landed rows are partitioned by week, brand and batch: a refresh
-        # replaces exactly its own batch's partitions and reads back only
-        # the weeks and brands it touches.
+        # Landed rows are partitioned by week and batch: a refresh replaces
+        # exactly its own batch's partitions and reads back only the weeks
+        # it touches (brands are then pruned inside the Parquet files).
         self.landing = PublishedTable(
             f"{root.rstrip('/')}/landing",
             T.StructType(WEEKLY_SALES.fields + [T.StructField("batch_id", T.StringType())]),
-            [*MART_PARTITIONS, "batch_id"],
+            [LANDING_PARTITION, "batch_id"],
         )
         self.mart = PublishedTable(f"{root.rstrip('/')}/mart", mart_schema, MART_PARTITIONS)
 
@@ -158,7 +159,7 @@ class StyleWeekMart:
         self, spark: SparkSession, batch_id: str, batch: DataFrame, products: DataFrame
     ) -> str:
         rows = batch.select(*WEEKLY_SALES.fieldNames()).withColumn("batch_id", F.lit(batch_id))
-        self.landing.replace_partitions(rows, rows.select(*MART_PARTITIONS, "batch_id").distinct())
+        self.landing.replace_partitions(rows, rows.select(LANDING_PARTITION, "batch_id").distinct())
         touched, prune = touched_partitions(
             rows.filter(F.col("brd_cd").isNotNull() & F.col("end_dt").isNotNull()), MART_PARTITIONS
         )

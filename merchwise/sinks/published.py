@@ -69,11 +69,11 @@ class PublishedTable:
         run = new_run_id()
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if self.partition_cols:
-            # Each partition is written by one task, as one file instead of
-            # one per task and partition.  The explicit count keeps adaptive
-            # execution from coalescing many small partitions into one task.
-            tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartition(tasks, *self.partition_cols)
+            # Rows of a partition go to the same writer, so each partition is
+            # one file per writer instead of one per input task; adaptive
+            # execution splits a hot partition (one brand can hold a third of
+            # a week) across several writers and merges small ones.
+            rows = rows.hint("rebalance", *self.partition_cols)
         writer = rows.write.mode("errorifexists")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
