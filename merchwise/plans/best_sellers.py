@@ -13,12 +13,13 @@ week of a date range (a backfill):
    the earliest history week to the last report week (pushed into the scan),
    joined to the product master and rolled up to brand x style x week; the
    roll-up is checkpointed so later branches do not scan the fact again.
-2. The style weeks of the report weeks and of the weeks ``compare_weeks_ago``
-   earlier are ranked within brand and week.
-3. The report week's top ``top_n`` are the winners.  Everything else - the
-   earlier rank, the history, the four-week average, the price list, the
-   image and the manufacturers - is looked up for the winners only, so
-   those branches stay tiny however large the fact is.
+2. The report week's style weeks are ranked within brand and week; the top
+   ``top_n`` are the winners (kept per task before the shuffle).
+3. Everything else - the earlier rank, the history, the four-week average,
+   the price list, the image and the manufacturers - is looked up for the
+   winners only, so those branches stay tiny however large the fact is.
+   The earlier rank is counted, not sorted: 1 plus the earlier week's
+   styles of the brand that sort before the winner.
 4. The metrics are derived and each brand-week keeps ``top_n`` rows ordered
    by rank; a style with two default images fills two rows.
 """
@@ -86,6 +87,48 @@ def style_week(
     return style_week_rollup(joined, apparel_kind=params.apparel_kind)
 
 
+def sorts_before(amt: Column, style: Column, other_amt: Column, other_style: Column) -> Column:
+    """Whether (amt, style) ranks ahead of (other_amt, other_style).
+
+    The ranking order: amount descending with NULL first, then style
+    ascending with NULL last.
+    """
+    both_null = amt.isNull() & other_amt.isNull()
+    both_set = amt.isNotNull() & other_amt.isNotNull()
+    tie = both_null | (both_set & (amt == other_amt))
+    style_first = style.isNotNull() & (other_style.isNull() | (style < other_style))
+    ahead = (amt.isNull() & other_amt.isNotNull()) | (both_set & (amt > other_amt)) | (tie & style_first)
+    return F.coalesce(ahead, F.lit(False))
+
+
+def previous_ranks(winners: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each winner's rank in the earlier week, among all of that week's styles.
+
+    ``winners`` holds (brd_cd, style_cd, as_of); ``earlier`` holds the
+    earlier week's style weeks keyed by the report week they compare with
+    (brd_cd, style_cd, as_of, sale_amt).  A winner's earlier rank is 1 plus
+    the number of the brand's earlier styles that sort before it: an
+    equi-join on brand and week in which each earlier style meets at most
+    the ``top_n`` winners of its brand-week, followed by a partial count, so
+    no task ever has to hold or sort a whole brand-week.  Winners without an
+    earlier style week (and NULL styles) get no row.
+    """
+    keys = ["brd_cd", "style_cd", "as_of"]
+    mine = earlier.join(winners.filter(F.col("style_cd").isNotNull()), keys, "inner").select(
+        "brd_cd", "as_of", F.col("style_cd").alias("w_style"), F.col("sale_amt").alias("w_amt")
+    )
+    ahead = earlier.join(mine, ["brd_cd", "as_of"], "inner").filter(
+        sorts_before(F.col("sale_amt"), F.col("style_cd"), F.col("w_amt"), F.col("w_style"))
+    )
+    counts = ahead.groupBy("brd_cd", "as_of", "w_style").agg(F.count(F.lit(1)).alias("_ahead"))
+    return mine.join(counts, ["brd_cd", "as_of", "w_style"], "left").select(
+        "brd_cd",
+        F.col("w_style").alias("style_cd"),
+        "as_of",
+        (F.coalesce(F.col("_ahead"), F.lit(0)) + 1).cast("long").alias("prev_ranking"),
+    )
+
+
 def report_rows(
     tables: Tables,
     brands: Iterable[str] | None,
@@ -107,24 +150,21 @@ def report_rows(
         tables, brands, first - dt.timedelta(days=params.history_days), last, params
     ).checkpoint()
 
-    # Rank the report weeks and the weeks they are compared with.
+    keys = ["brd_cd", "style_cd", "as_of"]
     shift = params.compare_days
-    candidates = sw.filter(
-        is_report_week(F.col("end_dt")) | is_report_week(F.date_add("end_dt", shift))
+    # The report week's top ``top_n``: the row-number filter lets each task
+    # keep only ``top_n`` rows per brand-week before the shuffle.
+    current = (
+        rank_styles(sw.filter(is_report_week(F.col("end_dt"))))
+        .filter(F.col("ranking") <= params.top_n)
+        .withColumnRenamed("end_dt", "as_of")
     )
-    ranked = rank_styles(candidates)
-    current = ranked.filter(
-        is_report_week(F.col("end_dt")) & (F.col("ranking") <= params.top_n)
-    ).withColumnRenamed("end_dt", "as_of")
-    previous = ranked.filter(
-        F.col("style_cd").isNotNull() & is_report_week(F.date_add("end_dt", shift))
-    ).select(
-        "brd_cd",
-        "style_cd",
-        F.date_add("end_dt", shift).alias("as_of"),
-        F.col("ranking").alias("prev_ranking"),
+    previous = previous_ranks(
+        current.select(*keys),
+        sw.filter(is_report_week(F.date_add("end_dt", shift))).select(
+            "brd_cd", "style_cd", F.date_add("end_dt", shift).alias("as_of"), "sale_amt"
+        ),
     )
-    keys = ["brd_cd", "style_cd", "as_of"]
     winners = join_previous_rank(current, previous, keys)
 
     # History and trailing average of the winners only: each winner meets at
