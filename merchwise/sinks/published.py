@@ -109,6 +109,14 @@ class PublishedTable:
         keys = keys.select(*self.partition_cols).distinct()
         return self._write(df, keys, False)
 
+    def compact(self, spark: SparkSession) -> str:
+        """Republish the current rows as one full replacement.
+
+        Readers then read only this run and later ones; the older runs stay
+        on storage for a retention job to remove.
+        """
+        return self.replace_all(self.read(spark))
+
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.schema(self._key_schema()).parquet(self.commits_path)
@@ -117,12 +125,15 @@ class PublishedTable:
                 return None
             raise
 
+    def _last_full(self, commits: DataFrame):
+        return commits.filter("full").agg(F.max(RUN)).scalar()
+
     def current_versions(self, spark: SparkSession) -> DataFrame | None:
         """Per partition key, the run whose rows are current."""
         commits = self._commits(spark)
         if commits is None:
             return None
-        last_full = commits.filter("full").agg(F.max(RUN)).scalar()
+        last_full = self._last_full(commits)
         live = commits.filter(last_full.isNull() | (F.col(RUN) >= last_full))
         if not self.partition_cols:
             return live.agg(F.max(RUN).alias(RUN))
@@ -139,6 +150,9 @@ class PublishedTable:
             + [f for f in self.schema.fields if f.name in self.partition_cols]
         )
         data = spark.read.schema(data_schema).parquet(self.data_path)
+        # Runs before the latest full replacement are pruned as partitions.
+        last_full = self._last_full(self._commits(spark))
+        data = data.filter(last_full.isNull() | (F.col(RUN) >= last_full))
         keys = [RUN, *self.partition_cols]
         current = data.join(versions, [data[k].eqNullSafe(versions[k]) for k in keys], "left_semi")
         return current.select(*[f.name for f in self.schema.fields])

@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from merchwise.operators.aggregates import style_week_rollup
@@ -89,3 +92,40 @@ def test_mart_refresh_equals_full_rollup(spark, tmp_path):
     assert before
     mart.rebuild(spark, products)
     assert len(mart.read(spark).collect()) == len(got)
+
+
+def python_latest(rows):
+    """Brute force: per key the row greatest by load_ts, then remaining columns."""
+    best = {}
+    for r in rows:
+        if r[0] is None or r[1] is None or r[2] is None:
+            continue
+        key = (r[0], r[1], r[2])
+        rank = (r[-1], tuple((v is not None, v) for v in r[3:-1]))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    return sorted(tuple(norm(x) for x in v[1]) for v in best.values())
+
+
+generated = st.lists(
+    st.tuples(
+        st.sampled_from(["A1", "B1", None]),
+        st.sampled_from(["M", "B"]),
+        st.sampled_from([W1, W2]),
+        st.one_of(st.none(), st.integers(0, 3)),
+        st.integers(1, 3),
+    ),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(generated, st.integers(1, 3))
+def test_generated_batches_merge_like_brute_force(spark, tmp_path_factory, rows, pieces):
+    # Made-up loads with colliding keys and load times.
+    full = [sales_row(p, b, w, other_measures(a, 1), load_ts=ts(h)) for p, b, w, a, h in rows]
+    size = max(1, len(full) // pieces)
+    batches = [full[i:i + size] for i in range(0, len(full), size)]
+    got = curated_after(spark, str(tmp_path_factory.mktemp("gen")), batches)
+    assert got == python_latest(full)

@@ -122,3 +122,13 @@ def test_json_export_of_empty_report(spark, tmp_path):
     out = export_json(empty, str(tmp_path / "empty"))
     assert spark.read.schema(REPORT).json(out).count() == 0
     assert publishing is not None
+
+
+def test_compaction_keeps_the_current_rows(spark, tmp_path):
+    t = table(tmp_path)
+    t.replace_all(spark.createDataFrame([(D, "M", 1), (D, "B", 2)], SCHEMA))
+    keys = spark.createDataFrame([(D, "M")], "as_of date, brd_cd string")
+    t.replace_partitions(spark.createDataFrame([(D, "M", 5)], SCHEMA), keys)
+    before = sorted(tuple(r) for r in t.read(spark).collect())
+    t.compact(spark)
+    assert sorted(tuple(r) for r in t.read(spark).collect()) == before == [(D, "B", 2), (D, "M", 5)]
