@@ -150,12 +150,20 @@ def distinct_prices(products: DataFrame) -> DataFrame:
 def price_list(products: DataFrame) -> DataFrame:
     """Each style's distinct list prices, highest first, comma-separated.
 
-    NULL prices are skipped; a style with only NULL prices gets NULL.
+    NULL prices are skipped; a style with only NULL prices gets NULL.  A
+    style's set of prices is small (a few per style), so it is collected
+    and sorted per style in one aggregation instead of a distinct followed
+    by an ordered list aggregation.
     """
+    prices = F.sort_array(F.collect_set("tag_price"), asc=False)
     return (
-        distinct_prices(products.filter(F.col("style_cd").isNotNull()))
+        products.filter(F.col("style_cd").isNotNull())
         .groupBy("style_cd")
-        .agg(ordered_list("tag_price", "tag_price desc").alias("tag_price"))
+        .agg(
+            F.when(F.size(prices) > 0, F.array_join(prices.cast("array<string>"), ",")).alias(
+                "tag_price"
+            )
+        )
     )
 
 
