@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from merchwise.functions.arith import _col, dec, idiv, rdiv
 from merchwise.params import ACCESSORY_KIND, AMOUNT_UNIT, APPAREL_KIND
 
+# Rank movement markers shown in the report: moved up, moved down, and
+# unchanged or new this week.
 UP_ARROW = "↑"
 DOWN_ARROW = "↓"
 UNCHANGED = "-"
