@@ -1,7 +1,7 @@
 """Next-week demand forecast per brand style, chosen by backtest.
 
-Candidate forecasts are moving averages of the last k weeks' net units
-(k = 1 is the naive "same as this week" forecast); a week without a style
+Candidate forecasts blend the naive "same as this week" forecast with
+moving averages of the last k weeks' net units; a week without a style
 week counts as 0 units.  Each candidate is backtested on the weeks before
 the report week - forecasting week t+1 from the weeks up to t, for the
 styles that sold in week t - and the candidate with the smallest mean
@@ -22,6 +22,8 @@ from merchwise.plans.weekly import style_weeks
 from merchwise.sources.tables import Tables
 
 WINDOWS = (1, 2, 3, 4, 6, 8, 13)
+# Weight of the naive forecast in each blended candidate.
+WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def _day(c: str = "end_dt"):
@@ -42,9 +44,18 @@ def candidate_forecasts(series: DataFrame, windows=WINDOWS) -> DataFrame:
 
 
 def demand_forecast(
-    tables: Tables, as_of, backtest_weeks: int = 8, windows=WINDOWS
+    tables: Tables,
+    as_of,
+    backtest_weeks: int = 13,
+    windows=WINDOWS,
+    weights=WEIGHTS,
 ) -> DataFrame:
-    """Forecast of each brand style's net units for the week after ``as_of``."""
+    """Forecast of each brand style's net units for the week after ``as_of``.
+
+    Candidates blend the naive forecast (this week's units) with a k-week
+    moving average: ``w * ma1 + (1 - w) * ma_k``; ``w = 1`` is the naive
+    forecast itself.  The candidate with the smallest backtest error wins.
+    """
     as_of = as_date(as_of)
     history = max(windows) + backtest_weeks
     start = as_of - dt.timedelta(days=7 * history)
@@ -53,13 +64,20 @@ def demand_forecast(
         "brd_cd", "style_cd", "end_dt", F.coalesce(F.col("sale_qty"), F.lit(0)).alias("units")
     )
     cands = candidate_forecasts(series, windows)
+    blends = {
+        (k, w): F.lit(w) * F.col("ma1") + F.lit(1.0 - w) * F.col(f"ma{k}")
+        for k in windows
+        for w in weights
+    }
     origins = [as_of - dt.timedelta(days=7 * j) for j in range(1, backtest_weeks + 1)]
     backtest = cands.filter(F.col("end_dt").isin(origins)).agg(
-        *[F.avg(F.abs(F.col(f"ma{k}") - F.col("actual"))).alias(f"ma{k}") for k in windows]
+        *[F.avg(F.abs(c - F.col("actual"))).alias(f"e{i}") for i, c in enumerate(blends.values())]
     )
     errors = backtest.first()
-    scored = [(errors[f"ma{k}"], k) for k in windows if errors[f"ma{k}"] is not None]
-    best = min(scored)[1] if scored else 1
+    scored = [
+        (errors[f"e{i}"], i) for i in range(len(blends)) if errors[f"e{i}"] is not None
+    ]
+    chosen = list(blends.values())[min(scored)[1]] if scored else F.col("ma1")
     return cands.filter(F.col("end_dt") == F.lit(as_of)).select(
-        "brd_cd", "style_cd", F.col(f"ma{best}").cast("double").alias("forecast")
+        "brd_cd", "style_cd", chosen.cast("double").alias("forecast")
     )
