@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchwise.functions.arith import idiv, net, net_sum
+from merchwise.functions.arith import idiv, net_sum
 from merchwise.functions.metrics import (
     amount_in_millions,
     average_selling_price,
@@ -40,7 +40,7 @@ from merchwise.operators.filters import (
     filter_end_dt_range,
 )
 from merchwise.operators.joins import join_sales_products
-from merchwise.operators.ranking import rank_order, rank_styles, top_styles
+from merchwise.operators.ranking import rank_styles, top_styles
 from merchwise.params import ACCESSORY_KIND, ORDER_COUNTRIES, as_date
 from merchwise.sources.tables import Tables
 

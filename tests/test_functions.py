@@ -4,8 +4,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
-
 from merchwise.functions.arith import idiv, rdiv
 from merchwise.functions.metrics import (
     average_selling_price,
@@ -84,4 +82,3 @@ def test_ordered_list_skips_nulls(spark):
     df = spark.createDataFrame([(1, 2, None), (1, 1, 5), (2, 1, None)], "g int, o int, v long")
     got = dict(df.groupBy("g").agg(ordered_list("v", "o").alias("l")).collect())
     assert got == {1: "5", 2: None}
-    assert F is not None

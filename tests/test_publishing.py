@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchwise.jobs import publishing
 from merchwise.params import ReportParams
 from merchwise.plans.best_sellers import best_sellers_for_brand
 from merchwise.plans.curation import quarantine_schema, validate_and_publish, weekly_sales_rules
@@ -121,7 +120,6 @@ def test_json_export_of_empty_report(spark, tmp_path):
     empty = best_sellers_for_brand(make_tables(spark), AS_OF, "none", ReportParams())
     out = export_json(empty, str(tmp_path / "empty"))
     assert spark.read.schema(REPORT).json(out).count() == 0
-    assert publishing is not None
 
 
 def test_compaction_keeps_the_current_rows(spark, tmp_path):
