@@ -32,6 +32,7 @@ def manufacturer_style_components(
         F.col("mfac_compy_nm").alias("m")
     ).distinct()
     labels = nodes.withColumn("label", F.col("m"))
+    cached = None
     for i in range(1, max_iterations + 1):
         style_labels = edges.join(labels, "m").groupBy("s").agg(F.min("label").alias("s_label"))
         offered = edges.join(style_labels, "s").groupBy("m").agg(F.min("s_label").alias("offer"))
@@ -42,6 +43,10 @@ def manufacturer_style_components(
         )
         updated = updated.checkpoint() if i % checkpoint_every == 0 else updated.cache()
         changed = updated.filter(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count()
+        if cached is not None:
+            # The previous round's labels are materialised in this round's.
+            cached.unpersist()
+        cached = updated if updated.is_cached else None
         labels = updated.drop("_changed")
         if changed == 0:
             break
