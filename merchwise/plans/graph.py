@@ -5,53 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchwise.operators.components import connected_components
 from merchwise.session import shared_dir
 
 
-def manufacturer_style_components(
-    orders: DataFrame, max_iterations: int = 100, checkpoint_every: int = 4
-) -> DataFrame:
+def manufacturer_style_components(orders: DataFrame) -> DataFrame:
     """Group manufacturers connected by shared styles on purchase orders.
 
-    Min-label propagation on the manufacturer-style graph: every
-    manufacturer starts with its own name as label; each round gives a
-    style the smallest label of its manufacturers and then a manufacturer
-    the smallest label of its styles.  Labels only decrease, and when a
-    round changes none, each label is the smallest name of the component.
-    Every round is two joins and two partial aggregations over the distinct
-    edges; lineage is cut with a reliable checkpoint every few rounds.
+    Manufacturers and styles are the nodes of one graph and every distinct
+    order pair is a link.  Node names carry a prefix that sorts manufacturers
+    before styles, so the smallest node of a component is its smallest
+    manufacturer name, which names the group.
     """
     shared_dir(orders.sparkSession)
+    named = orders.filter(F.col("mfac_compy_nm").isNotNull())
     edges = (
-        orders.filter(F.col("mfac_compy_nm").isNotNull() & F.col("style_cd").isNotNull())
+        named.filter(F.col("style_cd").isNotNull())
         .select(F.col("mfac_compy_nm").alias("m"), F.col("style_cd").alias("s"))
         .distinct()
         .checkpoint()
     )
-    nodes = orders.filter(F.col("mfac_compy_nm").isNotNull()).select(
-        F.col("mfac_compy_nm").alias("m")
-    ).distinct()
-    labels = nodes.withColumn("label", F.col("m"))
-    cached = None
-    for i in range(1, max_iterations + 1):
-        style_labels = edges.join(labels, "m").groupBy("s").agg(F.min("label").alias("s_label"))
-        offered = edges.join(style_labels, "s").groupBy("m").agg(F.min("s_label").alias("offer"))
-        updated = labels.join(offered, "m", "left").select(
-            "m",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint() if i % checkpoint_every == 0 else updated.cache()
-        changed = updated.filter(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count()
-        if cached is not None:
-            # The previous round's labels are materialised in this round's.
-            cached.unpersist()
-        cached = updated if updated.is_cached else None
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not converge in {max_iterations} rounds")
+    groups = connected_components(
+        edges.select(F.concat(F.lit("m"), "m").alias("a"), F.concat(F.lit("s"), "s").alias("b")),
+        "a",
+        "b",
+    )
+    members = groups.filter(F.col("node").startswith("m")).select(
+        F.expr("substring(node, 2)").alias("m"), F.expr("substring(component, 2)").alias("label")
+    )
+    labels = (
+        named.select(F.col("mfac_compy_nm").alias("m"))
+        .distinct()
+        .join(members, "m", "left")
+        .select("m", F.coalesce("label", "m").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
     styles = (
         edges.join(labels, "m")
