@@ -191,3 +191,20 @@ def near_duplicates(
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = 3,
+    distance: int = 3,
+) -> DataFrame:
+    """The documents with one of each group of near duplicates: that with the smallest id.
+
+    Keeps all columns.  Documents with a NULL id cannot be told apart and stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle, distance)
+    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("dropped"))
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(dropped, F.col(f"row.{id_col}") == F.col("dropped"), "left_anti").select("row.*")
