@@ -48,14 +48,15 @@ def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
             ",",
         )
 
-    base = F.filter("spans", lambda s: s.kind.isin(*pii.BASE_KINDS))
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
     return pii.annotate(_documents(spark, source)).select(
         "doc_id",
         *(
-            F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
-            for kind in pii.BASE_KINDS
+            F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS
         ),
-        F.sha2(places(base), 256).alias("base_sha256"),
+        F.sha2(places(of(*pii.BASE_KINDS)), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
 

@@ -84,7 +84,7 @@ def fit(
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = 500,
-    rounds: int = 25,
+    rounds: int = 10,
 ) -> LanguageModel:
     """Learn from labelled documents.
 
@@ -109,7 +109,7 @@ def fit(
     sample = (
         labelled.filter((chance < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
         .select("lang", array_to_vector(vectors("text")).alias("features"))
-        .repartition(max(1, len(counts) * per_language // 500))
+        .repartition(max(1, len(counts) * per_language // 1000))
         .checkpoint()
     )
     families: dict[str, list[str]] = {}
