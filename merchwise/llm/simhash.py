@@ -152,9 +152,12 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     so dense groups yield about as many links as members and variants, not all
     their pairs.
     """
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         prints.select("fingerprint")
         .distinct()
+        # Few bytes by now, but each row makes hundreds: keep all tasks busy.
+        .repartition(tasks, "fingerprint")
         .mapInArrow(partial(_variants, distance), "variant long, fingerprint long")
         .repartition("variant")
         .sortWithinPartitions("variant")
