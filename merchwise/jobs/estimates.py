@@ -41,8 +41,8 @@ def demand_forecast(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Da
     return forecast.demand_forecast(load_tables(spark, source), as_of)
 
 
-def sales_curve_clusters(spark: SparkSession, source: str, k: int = 4) -> DataFrame:
-    """Styles clustered by the shape of their sales curve since launch."""
+def sales_curve_clusters(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+    """Styles clustered by the shape of their weekly sales: basics, fads and seasonal styles."""
     return clusters.sales_curve_clusters(load_tables(spark, source), k)
 
 

@@ -12,8 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchwise.jobs.sqlparts import RANK_ORDER, STYLE_WEEK_SELECT, rdiv_sql
-from merchwise.params import DEFAULT_AS_OF, DEFAULT_BRAND, ReportParams, as_date
+from merchwise.params import DEFAULT_AS_OF, DEFAULT_BRAND
 from merchwise.plans import best_sellers as plan
 from merchwise.sources.tables import load_tables
 
@@ -80,138 +79,3 @@ def best_sellers_by_season(
 ) -> DataFrame:
     """The report restricted to the chosen season keys."""
     return plan.best_sellers_by_season(load_tables(spark, source), as_of, brand, seasons)
-
-
-def report_sql(
-    first: dt.date | str,
-    last: dt.date | str,
-    brand: str | None = None,
-    sundays_only: bool = False,
-    key_columns: tuple[str, ...] = (),
-    facets: Mapping[str, Iterable[str]] | None = None,
-    seasons: Iterable[str] | None = None,
-    params: ReportParams = ReportParams(),
-) -> str:
-    """DuckDB statement of the best-seller report, written with plain joins.
-
-    It computes the report for every style of the report weeks and cuts
-    each brand-week to ``top_n`` rows at the very end, independently of the
-    Spark plan's winners-first strategy.
-    """
-    first, last = as_date(first), as_date(last)
-    n, hist, avg, cmp_ = (
-        params.top_n, params.history_days, params.average_days, params.compare_days
-    )
-
-    def report_week(c: str) -> str:
-        cond = f"{c} BETWEEN DATE '{first}' AND DATE '{last}'"
-        return cond + (f" AND isodow({c}) = 7" if sundays_only else "")
-
-    where = [f"a.end_dt BETWEEN DATE '{first}' - {hist} AND DATE '{last}'"]
-    if brand is not None:
-        where.append("a.brd_cd = '" + brand.replace("'", "''") + "'")
-    for name, values in (facets or {}).items():
-        where.append(f"b.{name} IN (" + ", ".join(f"'{v}'" for v in values) + ")")
-    if seasons is not None:
-        where.append(
-            "(a.sesn || '_' || b.sesn_sub_nm) IN (" + ", ".join(f"'{s}'" for s in seasons) + ")"
-        )
-    keys = ", ".join(f"a.{k}" for k in key_columns)
-    keys = keys + ", " if keys else ""
-    growth = (
-        "CASE WHEN p.ranking IS NULL OR p.ranking = a.ranking THEN '-' "
-        "WHEN p.ranking > a.ranking THEN '↑' || CAST(p.ranking - a.ranking AS VARCHAR) "
-        "ELSE '↓' || CAST(a.ranking - p.ranking AS VARCHAR) END"
-    )
-    avg4 = f"CAST(z.recent_qty // {params.average_weeks} AS BIGINT)"
-    return f"""
-WITH main AS (
-  SELECT {STYLE_WEEK_SELECT}
-  FROM weekly_sales a JOIN products b ON a.prdt_cd = b.prdt_cd
-  WHERE a.brd_cd IS NOT NULL AND {' AND '.join(where)}
-  GROUP BY a.brd_cd, b.style_cd, a.end_dt
-),
-cur AS (
-  SELECT *, end_dt AS as_of,
-         row_number() OVER (PARTITION BY brd_cd, end_dt ORDER BY {RANK_ORDER}) AS ranking
-  FROM main WHERE {report_week('end_dt')}
-),
-prev AS (
-  SELECT brd_cd, style_cd, end_dt + {cmp_} AS as_of,
-         row_number() OVER (PARTITION BY brd_cd, end_dt ORDER BY {RANK_ORDER}) AS ranking
-  FROM main WHERE {report_week(f'end_dt + {cmp_}')}
-),
-hist AS (
-  SELECT c.brd_cd, c.style_cd, c.as_of,
-         string_agg(CAST(m.sale_qty AS VARCHAR), ',' ORDER BY m.end_dt) AS sale12,
-         sum(CASE WHEN m.end_dt >= c.as_of - {avg} THEN m.sale_qty END) AS recent_qty
-  FROM cur c JOIN main m ON m.brd_cd = c.brd_cd AND m.style_cd = c.style_cd
-   AND m.end_dt BETWEEN c.as_of - {hist} AND c.as_of
-  GROUP BY c.brd_cd, c.style_cd, c.as_of
-),
-prices AS (
-  SELECT style_cd, string_agg(CAST(tag_price AS VARCHAR), ',' ORDER BY tag_price DESC) AS tag_price
-  FROM (SELECT DISTINCT style_cd, tag_price FROM products) GROUP BY style_cd
-),
-maker_dates AS (
-  SELECT style_cd, mfac_compy_nm,
-         CASE WHEN count(*) = count(indc_dt_req) THEN max(indc_dt_req) END AS req_dt
-  FROM purchase_orders
-  WHERE po_cntry IN ({", ".join(f"'{c}'" for c in params.order_countries)})
-    AND apv_dt IS NOT NULL AND mfac_compy_nm IS NOT NULL
-  GROUP BY style_cd, mfac_compy_nm
-),
-makers AS (
-  SELECT style_cd,
-         string_agg(mfac_compy_nm, ',' ORDER BY req_dt DESC NULLS FIRST, mfac_compy_nm) AS mfac_compy_nm_list
-  FROM maker_dates GROUP BY style_cd
-)
-SELECT {keys}CAST(a.ranking AS BIGINT) AS ranking,
-  {growth} AS rank_growth,
-  CAST(coalesce(p.ranking, 0) - a.ranking AS BIGINT) AS rank_check,
-  CAST(coalesce(p.ranking, 0) AS BIGINT) AS ranking_2wks,
-  a.style_cd AS prdt_cd, a.repr_cd, a.prdt_nm, e.tag_price, d.resize_url AS image_name,
-  CAST(a.sale_amt // {params.amount_unit} AS BIGINT) AS sale_amt_kor_ttl,
-  CAST(CASE WHEN a.sale_tag = 0 THEN 0
-       ELSE {rdiv_sql('100 * (CAST(a.sale_tag AS HUGEINT) - a.sale_amt)', 'a.sale_tag')} END AS BIGINT) AS discount,
-  CAST(CASE WHEN a.sale_qty = 0 THEN 0 ELSE {rdiv_sql('a.sale_amt', 'a.sale_qty')} END AS BIGINT) AS asp,
-  CASE WHEN z.sale12 = '0' THEN '' ELSE z.sale12 END AS sales12,
-  a.sale_qty AS sale_qty_kor_ttl, a.sale_qty_rtl AS sale_qty_kor_retail,
-  a.sale_qty_notax AS sale_qty_kor_duty, a.sale_qty_rfdome AS sale_qty_kor_rfwholesale,
-  a.sale_qty_dutyrfdome AS sale_qty_kor_dutyrfwholesale,
-  a.wh_stock_qty AS wh_stock_qty_kor, a.stock_qty AS stock_qty_kor,
-  {avg4} AS sale_qty_4wk_avg,
-  a.ac_sale_qty_cns, a.ac_stor_qty_kor,
-  CAST(CASE WHEN a.parent_prdt_kind_nm = 'ACC' AND {avg4} != 0 THEN {rdiv_sql('a.stock_qty', avg4)}
-       WHEN a.parent_prdt_kind_nm != 'ACC' AND a.sale_qty != 0 THEN {rdiv_sql('a.stock_qty', 'a.sale_qty')}
-       ELSE a.stock_qty END AS BIGINT) AS woi,
-  CAST(CASE WHEN a.ac_stor_qty_kor != 0
-       THEN {rdiv_sql('100 * CAST(a.ac_sale_qty_cns AS HUGEINT)', 'a.ac_stor_qty_kor')}
-       ELSE 0 END AS BIGINT) AS sale_rate,
-  f.mfac_compy_nm_list
-FROM cur a
-LEFT JOIN prev p ON a.brd_cd = p.brd_cd AND a.style_cd = p.style_cd AND a.as_of = p.as_of
-LEFT JOIN hist z ON a.brd_cd = z.brd_cd AND a.style_cd = z.style_cd AND a.as_of = z.as_of
-LEFT JOIN style_images d ON a.style_cd = d.style_cd AND d.default_yn = true
-LEFT JOIN prices e ON a.style_cd = e.style_cd
-LEFT JOIN makers f ON a.style_cd = f.style_cd
-QUALIFY row_number() OVER (PARTITION BY a.brd_cd, a.as_of
-                           ORDER BY a.ranking, d.resize_url NULLS LAST) <= {n}
-"""
-
-
-# DuckDB restatements for the default parameters of each job.
-BEST_SELLERS_SQL = report_sql(DEFAULT_AS_OF, DEFAULT_AS_OF, brand=DEFAULT_BRAND)
-BEST_SELLERS_ALL_BRANDS_SQL = report_sql(DEFAULT_AS_OF, DEFAULT_AS_OF, key_columns=("brd_cd",))
-BEST_SELLERS_BACKFILL_SQL = report_sql(
-    *EXAMPLE_BACKFILL, sundays_only=True, key_columns=("as_of", "brd_cd")
-)
-BEST_SELLERS_BY_FACETS_SQL = report_sql(
-    DEFAULT_AS_OF, DEFAULT_AS_OF, brand=DEFAULT_BRAND, facets=EXAMPLE_FACETS
-)
-BEST_SELLERS_BY_SEASON_SQL = report_sql(
-    DEFAULT_AS_OF, DEFAULT_AS_OF, brand=DEFAULT_BRAND, seasons=EXAMPLE_SEASONS
-)
-BEST_SELLERS_SNAPSHOT_REFRESH_SQL = report_sql(
-    DEFAULT_AS_OF, DEFAULT_AS_OF, key_columns=("as_of", "brd_cd")
-)

@@ -127,9 +127,6 @@ def project_report(spark: SparkSession, source: str) -> DataFrame:
     return reports.best_sellers(spark, source)
 
 
-PROJECT_REPORT_SQL = reports.BEST_SELLERS_SQL
-
-
 # Joins ---------------------------------------------------------------------
 
 def join_sales_products(spark: SparkSession, source: str) -> DataFrame:
@@ -187,14 +184,21 @@ FROM ({CURRENT_RANK_SQL}) c LEFT JOIN ({PREVIOUS_RANK_SQL}) p
 """
 
 
+SALES_HISTORY_SQL = f"""
+SELECT brd_cd, style_cd, string_agg(CAST(sale_qty AS VARCHAR), ',' ORDER BY end_dt) AS sales12
+FROM ({style_week_sql("a.end_dt BETWEEN DATE '2023-03-19' - 84 AND DATE '2023-03-19'")})
+GROUP BY brd_cd, style_cd
+"""
+
+
 def join_sales_history(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    history = analytics.style_sales_history(spark, source, as_of).filter(F.col("style_cd").isNotNull())
+    history = sales_history(spark, source, as_of).filter(F.col("style_cd").isNotNull())
     return joins.join_sales_history(rank_current_week(spark, source, as_of), history, ["brd_cd", "style_cd"])
 
 
 JOIN_SALES_HISTORY_SQL = f"""
 SELECT c.*, h.sales12 FROM ({CURRENT_RANK_SQL}) c
-LEFT JOIN ({analytics.STYLE_SALES_HISTORY_SQL}) h ON h.brd_cd = c.brd_cd AND h.style_cd = c.style_cd
+LEFT JOIN ({SALES_HISTORY_SQL}) h ON h.brd_cd = c.brd_cd AND h.style_cd = c.style_cd
 """
 
 
@@ -289,7 +293,9 @@ WEEKLY_QUANTITY_SQL = _sw_sql("sale_qty")
 
 
 def sales_history(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return analytics.style_sales_history(spark, source, as_of)
+    """Thirteen weeks of net units as text; a lone week of 0 units stays ``0``."""
+    weeks = style_weeks(src.load_tables(spark, source), start=filters.days_before(as_of, 84), end=as_of)
+    return agg.sales_history(weeks)
 
 
 def trailing_average(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -308,7 +314,6 @@ def manufacturer_list(spark: SparkSession, source: str) -> DataFrame:
     return analytics.style_manufacturer_list(spark, source)
 
 
-SALES_HISTORY_SQL = analytics.STYLE_SALES_HISTORY_SQL
 TRAILING_AVERAGE_SQL = analytics.TRAILING_FOUR_WEEK_AVERAGE_SQL
 DISTINCT_PRICES_SQL = "SELECT DISTINCT style_cd, tag_price FROM products"
 PRICE_LIST_SQL = analytics.STYLE_PRICE_LIST_SQL
@@ -390,5 +395,3 @@ RANK_DELTA_SQL = (
 )
 BLANK_ZERO_HISTORY_SQL = analytics.STYLE_SALES_HISTORY_SQL
 WEEKS_OF_INVENTORY_SQL = analytics.WEEKS_OF_INVENTORY_SQL
-EXPORT_JSON_SQL = reports.BEST_SELLERS_SQL
-REFRESH_SNAPSHOT_SQL = reports.BEST_SELLERS_SNAPSHOT_REFRESH_SQL

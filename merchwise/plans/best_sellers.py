@@ -330,13 +330,12 @@ def best_sellers_backfill(
     """All brands' reports for every week-ending Sunday from ``first`` to ``last``.
 
     One table keyed by ``as_of`` (the report week) and ``brd_cd``.  The
-    weeks are computed together in one job, not one job per week.
+    weeks are computed together in one job, not one job per week.  Rows come
+    in no particular order.
     """
     first, last = as_date(first), as_date(last)
     rows = report_rows(tables, brands, first, last, _sundays_between(first, last), params)
-    return _ordered(rows, "as_of", "brd_cd", "ranking", F.asc_nulls_last("image_name")).select(
-        "as_of", "brd_cd", *REPORT_COLUMNS
-    )
+    return rows.select("as_of", "brd_cd", *REPORT_COLUMNS)
 
 
 def best_sellers_by_facets(

@@ -1,64 +1,83 @@
-"""Clusters of styles by the shape of their weekly sales curves.
+"""Styles grouped by the shape of their weekly sales: basics, fads and seasonal styles.
 
-Each style's curve is its net units in the first ``weeks`` weeks from its
-launch (first week with positive units), divided by the curve's total, so
-clusters group shapes - steady basics, early-peaking fads, late risers -
-rather than volumes.  Curves are built with one conditional aggregation per
-style and clustered with MLlib's distributed k-means.
+Two measures describe a style's whole series.  ``seasonality`` is how closely
+its units gather around one time of the year: each week's units point to its
+day on a circle of 365 days, and the length of their mean is 0 for steady
+sales and 1 for sales in one week of every year.  ``span`` is the share of the
+table's weeks between the first and the last week with sales.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchwise.plans.weekly import style_weeks
+from merchwise.session import shared_dir
 from merchwise.sources.tables import Tables
 
+# Where each shape lies: (seasonality, span).
+SHAPES = {"basic": (0.0, 1.0), "fad": (1.0, 0.0), "seasonal": (1.0, 1.0)}
+FEATURES = ["seasonality", "span"]
 
-def sales_curves(tables: Tables, weeks: int = 26) -> DataFrame:
-    """Per brand style: launch week, total units and the normalised weekly curve."""
-    sw = style_weeks(tables).filter(F.col("style_cd").isNotNull()).select(
-        "brd_cd", "style_cd", "end_dt", F.coalesce(F.col("sale_qty"), F.lit(0)).alias("units")
-    )
-    launch = (
-        sw.groupBy("brd_cd", "style_cd")
-        .agg(F.min(F.when(F.col("units") > 0, F.col("end_dt"))).alias("launch_dt"))
-        .filter(F.col("launch_dt").isNotNull())
+
+def sales_curves(tables: Tables) -> DataFrame:
+    """Per brand style with sales: launch week, total units and both measures."""
+    weeks = style_weeks(tables).filter(F.col("style_cd").isNotNull()).select(
+        "brd_cd", "style_cd", "end_dt", F.coalesce("sale_qty", F.lit(0)).alias("units")
     )
-    offset = F.datediff("end_dt", "launch_dt")
-    rows = sw.join(launch, ["brd_cd", "style_cd"]).filter(
-        (offset >= 0) & (offset <= 7 * (weeks - 1)) & (F.pmod(offset, F.lit(7)) == 0)
-    ).withColumn("_i", (offset / 7).cast("int"))
-    agg = rows.groupBy("brd_cd", "style_cd", "launch_dt").agg(
-        *[F.sum(F.when(F.col("_i") == i, F.greatest(F.col("units"), F.lit(0)))).alias(f"w{i}") for i in range(weeks)]
+    sold = F.greatest("units", F.lit(0))
+    angle = F.dayofyear("end_dt") * (2 * math.pi / 365.25)
+    on_sale = F.when(F.col("units") > 0, F.col("end_dt"))
+    curves = weeks.groupBy("brd_cd", "style_cd").agg(
+        F.min(on_sale).alias("launch_dt"),
+        F.max(on_sale).alias("last_dt"),
+        F.sum("units").alias("total_units"),
+        F.sum(sold).alias("_sold"),
+        F.sum(sold * F.cos(angle)).alias("_x"),
+        F.sum(sold * F.sin(angle)).alias("_y"),
     )
-    weekly = [F.coalesce(F.col(f"w{i}"), F.lit(0)).cast("double") for i in range(weeks)]
-    total = sum(weekly[1:], weekly[0])
-    return agg.select(
-        "brd_cd",
-        "style_cd",
-        "launch_dt",
-        total.alias("total_units"),
-        *[(w / total).alias(f"share{i}") for i, w in enumerate(weekly)],
+    first, last = F.min("launch_dt").alias("_first"), F.max("last_dt").alias("_last")
+    whole = curves.agg(first, last)
+    return (
+        curves.filter("launch_dt IS NOT NULL")
+        .join(F.broadcast(whole))
+        .select(
+            "brd_cd",
+            "style_cd",
+            "launch_dt",
+            "last_dt",
+            "total_units",
+            (F.hypot("_x", "_y") / F.col("_sold")).alias("seasonality"),
+            F.coalesce(
+                F.datediff("last_dt", "launch_dt") / F.nullif(F.datediff("_last", "_first"), F.lit(0)),
+                F.lit(0.0),
+            ).alias("span"),
+        )
     )
 
 
-def sales_curve_clusters(tables: Tables, k: int = 4, weeks: int = 26, seed: int = 11) -> DataFrame:
-    """Cluster label, peak week and early share of every launched brand style."""
-    curves = sales_curves(tables, weeks).filter(F.col("total_units") > 0)
-    shares = [f"share{i}" for i in range(weeks)]
-    features = VectorAssembler(inputCols=shares, outputCol="features").transform(curves)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    peak = F.array_position(F.array(*shares), F.array_max(F.array(*shares))) - 1
-    return model.transform(features).select(
-        "brd_cd",
-        "style_cd",
-        "launch_dt",
-        F.col("cluster").cast("long").alias("cluster"),
-        F.col("total_units").cast("long").alias("total_units"),
-        peak.cast("long").alias("peak_week"),
-        (F.col("share0") + F.col("share1") + F.col("share2") + F.col("share3")).alias("first4_share"),
+def sales_curve_clusters(tables: Tables, k: int = 3, seed: int = 11) -> DataFrame:
+    """Every brand style that ever sold with its cluster and that cluster's shape.
+
+    All weeks count.  A cluster is named after the shape that its centre is
+    closest to, so with a larger ``k`` several clusters may share a name.
+    """
+    shared_dir(tables.weekly_sales.sparkSession)
+    curves = sales_curves(tables).checkpoint()
+    points = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(curves)
+    if not curves.take(1):
+        return curves.withColumns({"cluster": F.lit(0).cast("long"), "shape": F.lit("")})
+    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(points)
+    names = [min(SHAPES, key=lambda s: math.dist(SHAPES[s], c)) for c in model.clusterCenters()]
+    shape = F.element_at(F.array(*map(F.lit, names)), F.col("cluster") + 1)
+    return (
+        model.transform(points)
+        .withColumn("shape", shape)
+        .withColumn("cluster", F.col("cluster").cast("long"))
+        .drop("_features")
     )

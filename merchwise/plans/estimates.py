@@ -28,9 +28,14 @@ def approx_distinct_styles(tables: Tables, lg_config_k: int = 14) -> DataFrame:
     rows = fact_rows(tables.weekly_sales).select("brd_cd", "end_dt", "prdt_cd").join(
         master, "prdt_cd", "left"
     )
+
+    def estimate(column: str):
+        # Sketches skip empty text, which is a value here, so every value gets a prefix.
+        sketch = F.hll_sketch_agg(F.concat(F.lit("="), column), lg_config_k)
+        return F.hll_sketch_estimate(sketch).cast("long")
+
     return rows.groupBy("brd_cd", "end_dt").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("prdt_cd", lg_config_k)).cast("long").alias("products_est"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("style_cd", lg_config_k)).cast("long").alias("styles_est"),
+        estimate("prdt_cd").alias("products_est"), estimate("style_cd").alias("styles_est")
     )
 
 

@@ -1,18 +1,13 @@
 """Next-week demand forecast per brand style, chosen by backtest.
 
-Candidate forecasts blend the naive "same as this week" forecast with
-moving averages of the last k weeks' net units; a week without a style
-week counts as 0 units.  Each candidate is backtested on the weeks before
-the report week - forecasting week t+1 from the weeks up to t, for the
-styles that sold in week t - and the candidate with the smallest mean
-absolute error forecasts the week after the report week.  Only weeks up to
-the report week are used.  Everything is window sums over each style's own
-weekly series, so the work is spread by style.
+A week without a style week counts as 0 units.  Everything is window sums over
+each style's own weekly series, so the work is spread by style.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +18,7 @@ from merchwise.sources.tables import Tables
 
 WINDOWS = (1, 2, 3, 4, 6, 8, 13)
 # Weight of the naive forecast in each blended candidate.
-WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
+WEIGHTS = (0.0, 0.25, 0.5, 0.75)
 
 
 def _day(c: str = "end_dt"):
@@ -31,53 +26,62 @@ def _day(c: str = "end_dt"):
 
 
 def candidate_forecasts(series: DataFrame, windows=WINDOWS) -> DataFrame:
-    """Per style week: each moving average and the next week's actual units."""
+    """Per style week: moving averages, last year's next week and the next week's actual units."""
     w = Window.partitionBy("brd_cd", "style_cd").orderBy(_day())
-    cols = [
-        (F.coalesce(F.sum("units").over(w.rangeBetween(-7 * (k - 1), 0)), F.lit(0)) / F.lit(float(k))).alias(
-            f"ma{k}"
-        )
-        for k in windows
-    ]
-    actual = F.coalesce(F.sum("units").over(w.rangeBetween(7, 7)), F.lit(0)).cast("double")
-    return series.select("brd_cd", "style_cd", "end_dt", *cols, actual.alias("actual"))
+
+    def units(first: int, last: int):
+        return F.coalesce(F.sum("units").over(w.rangeBetween(first, last)), F.lit(0)).cast("double")
+
+    return series.select(
+        "brd_cd",
+        "style_cd",
+        "end_dt",
+        *[(units(-7 * (k - 1), 0) / F.lit(float(k))).alias(f"ma{k}") for k in windows],
+        units(7 - 364, 7 - 364).alias("last_year"),
+        units(7, 7).alias("actual"),
+    )
 
 
 def demand_forecast(
     tables: Tables,
     as_of,
-    backtest_weeks: int = 13,
+    backtest_weeks: int = 26,
     windows=WINDOWS,
     weights=WEIGHTS,
 ) -> DataFrame:
     """Forecast of each brand style's net units for the week after ``as_of``.
 
     Candidates blend the naive forecast (this week's units) with a k-week
-    moving average: ``w * ma1 + (1 - w) * ma_k``; ``w = 1`` is the naive
-    forecast itself.  The candidate with the smallest backtest error wins.
+    moving average or with the same season a year earlier.  Each is compared
+    with the naive forecast in every one of the ``backtest_weeks`` before
+    ``as_of``; the best replaces it only if its gain is at least twice the
+    gain's standard error over these weeks.  Weeks after ``as_of`` are never
+    read.  Sales without a style form a group of their own.
     """
     as_of = as_date(as_of)
-    history = max(windows) + backtest_weeks
-    start = as_of - dt.timedelta(days=7 * history)
-    sw = style_weeks(tables, start=start, end=as_of).filter(F.col("style_cd").isNotNull())
-    series = sw.select(
+    series = style_weeks(tables, end=as_of).select(
         "brd_cd", "style_cd", "end_dt", F.coalesce(F.col("sale_qty"), F.lit(0)).alias("units")
     )
     cands = candidate_forecasts(series, windows)
-    blends = {
-        (k, w): F.lit(w) * F.col("ma1") + F.lit(1.0 - w) * F.col(f"ma{k}")
-        for k in windows
-        for w in weights
-    }
+    others = [f"ma{k}" for k in windows if k > 1] + ["last_year"]
+    blends = [F.lit(w) * F.col("ma1") + F.lit(1 - w) * F.col(c) for c in others for w in weights]
+    naive_error = F.abs(F.col("ma1") - F.col("actual"))
     origins = [as_of - dt.timedelta(days=7 * j) for j in range(1, backtest_weeks + 1)]
-    backtest = cands.filter(F.col("end_dt").isin(origins)).agg(
-        *[F.avg(F.abs(c - F.col("actual"))).alias(f"e{i}") for i, c in enumerate(blends.values())]
+    # One row per backtest week: the mean gain of each candidate over the naive forecast.
+    weekly = (
+        cands.filter(F.col("end_dt").isin(origins))
+        .groupBy("end_dt")
+        .agg(*[F.avg(naive_error - F.abs(c - F.col("actual"))).alias(f"g{i}") for i, c in enumerate(blends)])
+        .collect()
     )
-    errors = backtest.first()
-    scored = [
-        (errors[f"e{i}"], i) for i in range(len(blends)) if errors[f"e{i}"] is not None
-    ]
-    chosen = list(blends.values())[min(scored)[1]] if scored else F.col("ma1")
+    chosen, best = F.col("ma1"), 0.0
+    for i, blend in enumerate(blends):
+        gains = [row[f"g{i}"] for row in weekly]
+        if len(gains) < 2:
+            break
+        gain, error = statistics.mean(gains), statistics.stdev(gains) / len(gains) ** 0.5
+        if gain > max(best, 2 * error):
+            chosen, best = blend, gain
     return cands.filter(F.col("end_dt") == F.lit(as_of)).select(
         "brd_cd", "style_cd", chosen.cast("double").alias("forecast")
     )

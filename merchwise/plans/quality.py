@@ -20,7 +20,7 @@ from merchwise.schemas import SALES_MEASURES, WEEKLY_SALES
 FACT_KEY = ("prdt_cd", "brd_cd", "end_dt")
 FACT_COLUMNS = tuple(f.name for f in WEEKLY_SALES.fields)
 
-WHITESPACE_EDGES = r"^\s+|\s+$"
+WHITESPACE_EDGES = r"(?U)^\s+|\s+$"
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -232,7 +232,7 @@ def style_kind_conflicts(products: DataFrame) -> DataFrame:
 
 def normal_name(c: Column) -> Column:
     """Trimmed, inner white space collapsed to one blank, lower-cased."""
-    return F.lower(F.regexp_replace(strip_whitespace(c), r"\s+", " "))
+    return F.lower(F.regexp_replace(strip_whitespace(c), r"(?U)\s+", " "))
 
 
 def manufacturer_name_variants(orders: DataFrame) -> DataFrame:

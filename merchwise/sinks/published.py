@@ -17,7 +17,9 @@ nothing older than the latest full replacement).  So
 * old runs stay on storage until a retention job outside this library
   removes them - library code never deletes a folder it was given.
 
-Run ids sort by commit time, so "latest" is a plain ``max``.
+"Latest" goes by the time of the commit, so a slow run that started earlier but
+commits last wins.  Text partition values are stored behind a mark, as storage
+would turn empty text into NULL.
 """
 
 from __future__ import annotations
@@ -33,6 +35,11 @@ from pyspark.sql import types as T
 RUN = "run"
 
 
+COMMITTED = "committed"
+# Stands before every text partition value on storage.
+MARK = "_"
+
+
 def new_run_id() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
@@ -61,7 +68,11 @@ class PublishedTable:
     def _key_schema(self) -> T.StructType:
         by_name = {f.name: f for f in self.schema.fields}
         return T.StructType(
-            [T.StructField(RUN, T.StringType()), T.StructField("full", T.BooleanType())]
+            [
+                T.StructField(RUN, T.StringType()),
+                T.StructField("full", T.BooleanType()),
+                T.StructField(COMMITTED, T.StringType()),
+            ]
             + [by_name[c] for c in self.partition_cols]
         )
 
@@ -74,19 +85,23 @@ class PublishedTable:
             # execution splits a hot partition (one brand can hold a third of
             # a week) across several writers and merges small ones.
             rows = rows.hint("rebalance", *self.partition_cols)
-        writer = rows.write.mode("errorifexists")
+        writer = rows.withColumns(self._text_keys(lambda c: F.concat(F.lit(MARK), c))).write
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         writer.parquet(f"{self.data_path}/{RUN}={run}")
         spark = df.sparkSession
         if keys is None:
+            # The keys of the rows as written, not of a second evaluation.
             keys = (
-                rows.select(*self.partition_cols).distinct()
+                self._stored(spark).filter(F.col(RUN) == run).select(*self.partition_cols).distinct()
                 if self.partition_cols
                 else spark.range(1).select()
             )
         manifest = keys.select(
-            F.lit(run).alias(RUN), F.lit(full).alias("full"), *self.partition_cols
+            F.lit(run).alias(RUN),
+            F.lit(full).alias("full"),
+            F.lit(new_run_id()).alias(COMMITTED),
+            *self.partition_cols,
         )
         # One small file per commit: the keys of one run are few.
         manifest.coalesce(1).write.mode("errorifexists").parquet(
@@ -94,6 +109,21 @@ class PublishedTable:
         )
         return run
 
+    def _text_keys(self, change) -> dict:
+        """Each text partition column after ``change``."""
+        kinds = {f.name: f.dataType for f in self.schema.fields}
+        return {c: change(F.col(c)) for c in self.partition_cols if kinds[c] == T.StringType()}
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        """The rows of all runs, with their run."""
+        keys = [f for f in self.schema.fields if f.name in self.partition_cols]
+        schema = T.StructType(
+            [f for f in self.schema.fields if f.name not in self.partition_cols]
+            + [T.StructField(RUN, T.StringType()), *keys]
+        )
+        rows = spark.read.schema(schema).parquet(self.data_path)
+        return rows.withColumns(self._text_keys(lambda c: F.substring(c, len(MARK) + 1, 2**30)))
+
     def replace_all(self, df: DataFrame) -> str:
         """Replace the whole table with ``df``; returns the run id."""
         return self._write(df, None, True)
@@ -126,7 +156,7 @@ class PublishedTable:
             raise
 
     def _last_full(self, commits: DataFrame):
-        return commits.filter("full").agg(F.max(RUN)).scalar()
+        return commits.filter("full").agg(F.max(COMMITTED)).scalar()
 
     def current_versions(self, spark: SparkSession) -> DataFrame | None:
         """Per partition key, the run whose rows are current."""
@@ -134,25 +164,20 @@ class PublishedTable:
         if commits is None:
             return None
         last_full = self._last_full(commits)
-        live = commits.filter(last_full.isNull() | (F.col(RUN) >= last_full))
+        live = commits.filter(last_full.isNull() | (F.col(COMMITTED) >= last_full))
+        latest = F.max_by(RUN, COMMITTED).alias(RUN)
         if not self.partition_cols:
-            return live.agg(F.max(RUN).alias(RUN))
-        return live.groupBy(*self.partition_cols).agg(F.max(RUN).alias(RUN))
+            return live.agg(latest)
+        return live.groupBy(*self.partition_cols).agg(latest)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows of the table (empty with the schema if never written)."""
         versions = self.current_versions(spark)
         if versions is None:
             return spark.createDataFrame([], self.schema)
-        data_schema = T.StructType(
-            [f for f in self.schema.fields if f.name not in self.partition_cols]
-            + [T.StructField(RUN, T.StringType())]
-            + [f for f in self.schema.fields if f.name in self.partition_cols]
-        )
-        data = spark.read.schema(data_schema).parquet(self.data_path)
-        # Runs before the latest full replacement are pruned as partitions.
-        last_full = self._last_full(self._commits(spark))
-        data = data.filter(last_full.isNull() | (F.col(RUN) >= last_full))
+        # Only runs that still hold current rows are read; they are few, one per load.
+        live = [row[RUN] for row in versions.select(RUN).distinct().collect()]
+        data = self._stored(spark).filter(F.col(RUN).isin(live))
         keys = [RUN, *self.partition_cols]
         current = data.join(versions, [data[k].eqNullSafe(versions[k]) for k in keys], "left_semi")
         return current.select(*[f.name for f in self.schema.fields])

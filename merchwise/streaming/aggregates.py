@@ -173,7 +173,7 @@ class StyleWeekStream:
 def late_condition(days: int = 8):
     """Loaded later than ``end_dt + days`` at 00:00 UTC (time-zone independent)."""
     end_day = F.datediff("end_dt", F.lit("1970-01-01").cast("date"))
-    return F.unix_seconds("load_ts") > (end_day + days) * 86400
+    return F.unix_micros("load_ts") > (end_day + days).cast("long") * 86_400_000_000
 
 
 def delay_days():

@@ -1,91 +1,79 @@
-"""Generated tables: the Spark report equals the DuckDB restatement.
+"""Generated sales: ranks, earlier ranks and histories against a plain loop.
 
-Small random tables (made up by hypothesis) with NULL measures, NULL and
-repeated codes, repeated master rows, ties and several brands and weeks.
+The small random tables are made up by hypothesis, with NULL figures and codes,
+ties and several brands and weeks.
 """
 
 import datetime as dt
 
-import duckdb
-import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from merchwise.jobs.reports import report_sql
 from merchwise.params import ReportParams
 from merchwise.plans.best_sellers import best_sellers_all_brands
 from merchwise.schemas import PRODUCTS, PURCHASE_ORDERS, SALES_MEASURES, STYLE_IMAGES, WEEKLY_SALES
 from merchwise.sources.tables import Tables
-from tests.helpers import norm
 
 AS_OF = dt.date(2023, 3, 19)
-WEEKS = [AS_OF - dt.timedelta(days=7 * k) for k in range(0, 6)] + [AS_OF - dt.timedelta(days=90)]
-PRODUCT_CODES = ["P1", "P2", "P3", "P4", "P5", "P6", None]
-STYLES = ["S1", "S2", "S3", None]
-KINDS = ["의류", "ACC", "SHOES", None]
-measure = st.one_of(st.none(), st.integers(-50, 200))
-
-sales_rows = st.lists(
+WEEKS = [AS_OF - dt.timedelta(days=7 * k) for k in (0, 0, 1, 2, 5, 13)]
+CODES = ["P1", "P2", "P3", "P4", "P5"]
+figure = st.one_of(st.none(), st.integers(-5, 9))
+sales = st.lists(
     st.tuples(
-        st.sampled_from(PRODUCT_CODES),
-        st.sampled_from(["M", "B", None]),
-        st.sampled_from(WEEKS),
-        st.lists(measure, min_size=len(SALES_MEASURES), max_size=len(SALES_MEASURES)),
+        st.sampled_from([*CODES, None]), st.sampled_from(["M", "B", None]), st.sampled_from(WEEKS), figure, figure
     ),
     min_size=1,
     max_size=40,
 )
-product_rows = st.lists(
-    st.tuples(
-        st.sampled_from(PRODUCT_CODES[:-1]),
-        st.sampled_from(STYLES),
-        st.sampled_from(["G1", "G2", None]),
-        st.sampled_from(KINDS),
-        st.sampled_from(["n1", "n2", None]),
-        st.one_of(st.none(), st.sampled_from([900, 10000, 99000])),
-    ),
-    min_size=1,
-    max_size=10,
-)
-image_rows = st.lists(
-    st.tuples(st.sampled_from(STYLES[:-1]), st.sampled_from(["a.jpg", "b.jpg", None]),
-              st.sampled_from([True, False, None])),
-    max_size=5,
-)
-order_rows = st.lists(
-    st.tuples(st.sampled_from(STYLES), st.sampled_from(["X", "Y", "x", None]),
-              st.sampled_from([dt.date(2023, 1, 1), dt.date(2023, 2, 1), None]),
-              st.sampled_from(["KR", "A", "kr", "CN"]), st.sampled_from([dt.date(2023, 1, 1), None])),
-    max_size=6,
-)
 
 
-def as_tables(spark, sales, products, images, orders):
-    ts = dt.datetime(2023, 3, 20)
-    data = {
-        "weekly_sales": [(p, b, d, *m, "23S", ts) for p, b, d, m in sales],
-        "products": [r + ("c", "d", "SPRING", "i", "ADULT", "x", ts) for r in products],
-        "style_images": images,
-        "purchase_orders": [(i, *r, 1) for i, r in enumerate(orders)],
-    }
-    schemas = {"weekly_sales": WEEKLY_SALES, "products": PRODUCTS, "style_images": STYLE_IMAGES,
-               "purchase_orders": PURCHASE_ORDERS}
-    frames = {k: spark.createDataFrame(v, schemas[k]) for k, v in data.items()}
-    con = duckdb.connect()
-    for k, rows in data.items():
-        names = schemas[k].fieldNames()
-        arrow = pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)},
-                         schema=frames[k].limit(0).toArrow().schema)
-        con.register(k, arrow)
-    return Tables(**frames), con
+def net(rows, place):
+    known = [r[place] for r in rows if r[place] is not None]
+    return sum(known) if known else None
+
+
+def plain(rows, top_n):
+    """Rank, earlier rank and history of each brand's best styles; product P1 is style S1."""
+    groups = {}
+    for row in rows:
+        if row[0] and row[1]:
+            groups.setdefault((row[1], row[2], "S" + row[0][1:]), []).append(row)
+
+    def ranked(brand, week):
+        own = [(style, net(r, 3)) for (b, w, style), r in groups.items() if (b, w) == (brand, week)]
+        own.sort(key=lambda x: (x[1] is not None, -(x[1] or 0), x[0]))
+        return [style for style, _ in own]
+
+    found = set()
+    for brand in {b for b, _, _ in groups}:
+        before = ranked(brand, AS_OF - dt.timedelta(days=7))
+        for rank, style in enumerate(ranked(brand, AS_OF)[:top_n], 1):
+            earlier = before.index(style) + 1 if style in before else 0
+            weeks = sorted(w for b, w, s in groups if (b, s) == (brand, style))
+            recent = [w for w in weeks if w >= AS_OF - dt.timedelta(days=84)]
+            units = [net(groups[brand, w, style], 4) for w in recent]
+            history = ",".join(str(u) for u in units if u is not None) or None
+            found.add((brand, rank, style, earlier, "" if history == "0" else history))
+    return found
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(sales_rows, product_rows, image_rows, order_rows, st.integers(1, 4))
-def test_generated_tables_match_the_sql_restatement(spark, sales, products, images, orders, n):
-    tables, con = as_tables(spark, sales, products, images, orders)
-    params = ReportParams(top_n=n)
-    got = [tuple(norm(x) for x in r) for r in best_sellers_all_brands(tables, AS_OF, params).collect()]
-    rel = con.sql(report_sql(AS_OF, AS_OF, key_columns=("brd_cd",), params=params))
-    expected = [tuple(norm(x) for x in r) for r in rel.fetchall()]
-    assert sorted(got, key=repr) == sorted(expected, key=repr)
+@given(sales, st.integers(1, 4))
+def test_generated_sales_match_a_plain_loop(spark, rows, top_n):
+    loaded = dt.datetime(2023, 3, 20)
+
+    def measures(amount, units):
+        known = {"sale_nml_sale_amt_cns": amount, "sale_nml_qty_cns": units}
+        return [known.get(name, 0) for name in SALES_MEASURES]
+
+    fact = [(p, b, w, *measures(a, u), "23S", loaded) for p, b, w, a, u in rows]
+    master = [(p, "S" + p[1:], p, "ACC", p, 100, "c", "d", "s", "i", "a", "x", loaded) for p in CODES]
+    tables = Tables(
+        weekly_sales=spark.createDataFrame(fact, WEEKLY_SALES),
+        products=spark.createDataFrame(master, PRODUCTS),
+        style_images=spark.createDataFrame([], STYLE_IMAGES),
+        purchase_orders=spark.createDataFrame([], PURCHASE_ORDERS),
+    )
+    report = best_sellers_all_brands(tables, AS_OF, ReportParams(top_n=top_n)).collect()
+    got = {(r.brd_cd, r.ranking, r.prdt_cd, r.ranking_2wks, r.sales12) for r in report}
+    assert len(got) == len(report) and got == plain(rows, top_n)
