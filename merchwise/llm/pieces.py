@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -35,7 +36,9 @@ class PieceCodec:
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
-        pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.written = [piece.replace("▁", " ") for piece in pieces]
+        self.sizes = [len(piece.encode()) for piece in self.written]
         self.by_word = self.model.normalize(" a  b ") == "▁▁a▁▁b▁" and not any(
             "▁" in piece.lstrip("▁") for piece in pieces
         )
@@ -47,8 +50,22 @@ class PieceCodec:
         return np.array([(p.id, p.begin, p.end) for p in pieces], PIECE).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
-        """Pieces of a space and a word, with offsets from the word's start."""
-        return self._encode(word) if word else np.array([(self.space, 0, 0)], PIECE).tobytes()
+        """Pieces of a space and a word, with offsets from the word's start.
+
+        If the pieces spell the word, its normal form is the word itself and
+        each piece is as long as it is written.  Otherwise the library projects
+        the pieces through its alignment.
+        """
+        if not word:
+            return np.array([(self.space, 0, 0)], PIECE).tobytes()
+        ids = self.model.encode(word)
+        if "".join([self.written[i] for i in ids]) != f" {word}":
+            return self._encode(word)
+        found, end = array("i"), -1  # the space before the word
+        for i in ids:
+            begin, end = end, end + self.sizes[i]
+            found.extend((i, max(begin, 0), end))
+        return found.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The pieces of a text, without begin and end ids, as an array of ``PIECE``."""
