@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchwise.params import DEFAULT_AS_OF, DEFAULT_BRAND
+from merchwise.params import DEFAULT_AS_OF, DEFAULT_BRAND, ReportParams
 from merchwise.plans import best_sellers as plan
 from merchwise.sources.tables import load_tables
 
