@@ -188,7 +188,8 @@ def test_backfill_week_equals_single_week_report(spark):
     weeks = best_sellers_backfill(tables, dt.date(2023, 3, 12), AS_OF).collect()
     assert {r["as_of"] for r in weeks} == {dt.date(2023, 3, 12), AS_OF}
     m = [tuple(r)[2:] for r in weeks if r["as_of"] == AS_OF and r["brd_cd"] == "M"]
-    assert m == [tuple(r) for r in report(spark).collect()]
+    # The backfill comes in no particular order.
+    assert sorted(m, key=repr) == sorted((tuple(r) for r in report(spark).collect()), key=repr)
 
 
 def test_facet_and_season_filters_restrict_sales(spark):
