@@ -3,8 +3,8 @@
 The report is built from these steps (see ``merchwise.plans.best_sellers``);
 running one on its own shows its output for inspection, testing or reuse in
 another job.  Report-week steps default to the report week ending
-2023-03-19 and work for all brands at once.  Every job has a DuckDB
-DuckDB restatement next to it.
+2023-03-19 and work for all brands at once.  Most jobs have a DuckDB
+restatement next to them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from merchwise.jobs.reports import EXAMPLE_FACETS, EXAMPLE_SEASONS
 from merchwise.jobs.sqlparts import RANK_ORDER, rdiv_sql, style_week_sql
 from merchwise.operators import aggregates as agg
 from merchwise.operators import filters, joins
-from merchwise.operators.ranking import rank_styles
+from merchwise.operators.ranking import rank_all_styles, top_styles as best_styles
 from merchwise.params import DEFAULT_AS_OF, DEFAULT_BRAND, ORDER_COUNTRIES, as_date
 from merchwise.plans.weekly import style_weeks
 from merchwise.schemas import WEEKLY_SALES
@@ -136,10 +136,10 @@ def join_sales_products(spark: SparkSession, source: str) -> DataFrame:
 JOIN_SALES_PRODUCTS_SQL = JOINED_SQL
 
 
-def _week_ranking(spark, source, as_of, weeks_ago=0):
+def _week_sales(spark, source, as_of, weeks_ago=0):
     day = filters.days_before(as_of, 7 * weeks_ago)
     sw = style_weeks(src.load_tables(spark, source), start=day, end=day)
-    return rank_styles(sw.select("brd_cd", "style_cd", "sale_amt"), ["brd_cd"])
+    return sw.select("brd_cd", "style_cd", "sale_amt")
 
 
 CURRENT_RANK_SQL = f"""
@@ -151,11 +151,11 @@ PREVIOUS_RANK_SQL = CURRENT_RANK_SQL.replace(f"a.end_dt = {AS_OF}", f"a.end_dt =
 
 
 def rank_current_week(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _week_ranking(spark, source, as_date(as_of))
+    return rank_all_styles(_week_sales(spark, source, as_date(as_of)), ["brd_cd"])
 
 
 def rank_previous_week(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _week_ranking(spark, source, as_date(as_of), 1)
+    return rank_all_styles(_week_sales(spark, source, as_date(as_of), 1), ["brd_cd"])
 
 
 RANK_CURRENT_WEEK_SQL = CURRENT_RANK_SQL
@@ -163,7 +163,7 @@ RANK_PREVIOUS_WEEK_SQL = PREVIOUS_RANK_SQL
 
 
 def top_styles(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
-    return rank_current_week(spark, source, as_of).filter(F.col("ranking") <= n)
+    return best_styles(_week_sales(spark, source, as_date(as_of)), n, ["brd_cd"])
 
 
 TOP_STYLES_SQL = f"SELECT * FROM ({CURRENT_RANK_SQL}) WHERE ranking <= 10"

@@ -40,7 +40,7 @@ from merchwise.operators.filters import (
     filter_end_dt_range,
 )
 from merchwise.operators.joins import join_sales_products
-from merchwise.operators.ranking import rank_styles, top_styles
+from merchwise.operators.ranking import rank_all_styles, top_styles
 from merchwise.params import ACCESSORY_KIND, ORDER_COUNTRIES, as_date
 from merchwise.sources.tables import Tables
 
@@ -64,7 +64,7 @@ def style_weeks(
 def weekly_style_ranking(tables: Tables) -> DataFrame:
     """Every brand's styles ranked within every week by net amount."""
     sw = style_weeks(tables).select("brd_cd", "end_dt", "style_cd", "sale_amt")
-    return rank_styles(sw)
+    return rank_all_styles(sw)
 
 
 def _day(c: str = "end_dt"):
@@ -387,9 +387,7 @@ def top_ten_streaks(tables: Tables, n: int = 10) -> DataFrame:
     Gaps and islands: within a style's top-``n`` weeks of the same weekday,
     ``day number - 7 * row number`` is constant along a run.
     """
-    top = weekly_style_ranking(tables).filter(
-        F.col("style_cd").isNotNull() & (F.col("ranking") <= n)
-    )
+    top = weekly_top_styles(tables, n).filter(F.col("style_cd").isNotNull())
     day = F.datediff("end_dt", F.lit(dt.date(1970, 1, 1)))
     w = Window.partitionBy("brd_cd", "style_cd", F.pmod(day, F.lit(7))).orderBy("end_dt")
     runs = top.withColumn("_run", day - 7 * F.row_number().over(w))
