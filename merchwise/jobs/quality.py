@@ -19,7 +19,8 @@ CURRENT_ROWS_SQL = f"""
 SELECT * FROM weekly_sales WHERE {KEY_NOT_NULL}
 QUALIFY row_number() OVER (PARTITION BY prdt_cd, brd_cd, end_dt
                            ORDER BY load_ts DESC, ac_sale_nml_qty_cns DESC NULLS LAST,
-                                    sale_nml_qty_cns DESC NULLS LAST, sale_ret_qty_cns DESC NULLS LAST) = 1
+                                    sale_nml_qty_cns DESC NULLS LAST, sale_ret_qty_cns DESC NULLS LAST,
+                                    ac_sale_ret_qty_cns DESC NULLS LAST) = 1
 """
 
 

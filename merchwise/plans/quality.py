@@ -10,6 +10,8 @@ equals NULL there), which shrinks hot repeated rows before any other step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,27 +117,24 @@ def restated_rows_audit(sales: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(sales: DataFrame) -> DataFrame:
-    """Per fact key, the row loaded last.
+def current_rows(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per fact key, ``columns`` of the row loaded last.
 
     Ties on load time go to the larger to-date units sold, then to the
-    larger weekly units sold and returned; a NULL loses every tie, so a
-    complete row wins over one with missing figures.
+    larger weekly units sold, weekly units returned and to-date units
+    returned; a NULL loses every tie, so a complete row wins over one with
+    missing figures.
     """
-    rows = sales.select(*FACT_COLUMNS).filter(_key_not_null())
-    tie_breaks = ("ac_sale_nml_qty_cns", "sale_nml_qty_cns", "sale_ret_qty_cns")
-    order = F.struct(
-        F.col("load_ts"),
-        *[x for c in tie_breaks for x in (F.col(c).isNotNull(), F.col(c))],
-    )
-    others = [c for c in FACT_COLUMNS if c not in FACT_KEY]
-    picked = rows.groupBy(*FACT_KEY).agg(F.max_by(F.struct(*others), order).alias("_row"))
-    return picked.select(*FACT_KEY, *[F.col(f"_row.{c}").alias(c) for c in others])
+    tie_breaks = ("ac_sale_nml_qty_cns", "sale_nml_qty_cns", "sale_ret_qty_cns", "ac_sale_ret_qty_cns")
+    # Structs compare field by field with NULL lowest.
+    newest = F.max(F.struct("load_ts", *tie_breaks, *[c for c in columns if c not in tie_breaks]))
+    picked = sales.filter(_key_not_null()).groupBy(*FACT_KEY).agg(newest.alias("_row"))
+    return picked.select(*FACT_KEY, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def cumulative_consistency_check(sales: DataFrame) -> DataFrame:
     """Product weeks whose to-date units sold fell below the previous week's."""
-    cur = current_rows(sales).select(*FACT_KEY, "ac_sale_nml_qty_cns")
+    cur = current_rows(sales, ["ac_sale_nml_qty_cns"])
     w = Window.partitionBy("prdt_cd", "brd_cd").orderBy("end_dt")
     with_prev = cur.select(
         *FACT_KEY,
@@ -152,7 +151,10 @@ def cumulative_consistency_check(sales: DataFrame) -> DataFrame:
 
 def to_date_rebuild(sales: DataFrame) -> DataFrame:
     """Running totals of units sold and returned, rebuilt and compared with the loaded ones."""
-    cur = current_rows(sales)
+    cur = current_rows(
+        sales,
+        ["sale_nml_qty_cns", "sale_ret_qty_cns", "ac_sale_nml_qty_cns", "ac_sale_ret_qty_cns"],
+    )
     w = (
         Window.partitionBy("prdt_cd", "brd_cd")
         .orderBy("end_dt")
