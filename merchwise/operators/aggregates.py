@@ -167,18 +167,17 @@ def price_list(products: DataFrame) -> DataFrame:
     )
 
 
-def manufacturer_list(
+def manufacturer_deliveries(
     orders: DataFrame, countries: Iterable[str] | None = ORDER_COUNTRIES
 ) -> DataFrame:
-    """Distinct manufacturers of approved orders per style, latest delivery first.
+    """Each style's manufacturers on approved orders with their latest requested delivery.
 
-    A name's date is NULL when any of its lines has no requested delivery
-    date (NULL sorts first), else its latest; equal dates order by name.
-    Names are distinct by exact text.
+    The date is NULL when any of a name's lines has none.  Names are
+    distinct by exact text.
     """
     if countries is not None:
         orders = filter_approved_orders(orders, countries)
-    per_name = (
+    return (
         orders.filter(F.col("style_cd").isNotNull() & F.col("mfac_compy_nm").isNotNull())
         .groupBy("style_cd", "mfac_compy_nm")
         .agg(
@@ -187,7 +186,13 @@ def manufacturer_list(
             )
         )
     )
-    return per_name.groupBy("style_cd").agg(
+
+
+def manufacturer_list(
+    orders: DataFrame, countries: Iterable[str] | None = ORDER_COUNTRIES
+) -> DataFrame:
+    """Each style's manufacturers as text, a missing delivery date first, then the latest, then by name."""
+    return manufacturer_deliveries(orders, countries).groupBy("style_cd").agg(
         F.expr(
             "listagg(mfac_compy_nm, ',') within group "
             "(order by last_req_dt desc nulls first, mfac_compy_nm asc)"
@@ -218,3 +223,21 @@ def style_dimension(products: DataFrame, apparel_kind: str = APPAREL_KIND) -> Da
         "max_tag_price",
         F.col("products").cast("long").alias("products"),
     )
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the one greatest by ``order``, then by all other columns.
+
+    The full-row tie-break makes the choice independent of row order and
+    batching.  The maximum runs as a partial aggregate, so a key repeated
+    many times is combined per task before the shuffle.
+    """
+    others = [*order, *[c for c in rows.columns if c not in keys and c not in order]]
+    picked = rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row"))
+    return picked.select(*[c if c in keys else F.col(f"_row.{c}").alias(c) for c in rows.columns])
+
+
+def latest_sales(sales: DataFrame) -> DataFrame:
+    """The sales row loaded last of every product, brand and week; rows without a full key drop out."""
+    keys = ["prdt_cd", "brd_cd", "end_dt"]
+    return latest_per_key(sales.dropna(subset=keys), keys, ["load_ts"])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchwise.operators.aggregates import style_week_rollup
+from merchwise.operators.aggregates import latest_per_key, style_week_rollup
 from merchwise.operators.joins import join_sales_products
 from merchwise.schemas import PRODUCTS, WEEKLY_SALES
 from merchwise.sinks.published import PublishedTable
@@ -84,19 +84,6 @@ def touched_partitions(keys: DataFrame, columns: Sequence[str]) -> tuple[DataFra
     return distinct, cond
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the one greatest by ``order``, then by all other columns.
-
-    The full-row tie-break makes the choice independent of row order and
-    batching.  ``max_by`` runs as a partial aggregate, so a key repeated
-    many times is combined per task before the shuffle.
-    """
-    others = [c for c in rows.columns if c not in keys]
-    rank = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others if c not in order])
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), rank).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
-
-
 def weekly_sales_table(root: str) -> PublishedTable:
     return PublishedTable(root, WEEKLY_SALES, FACT_PARTITIONS)
 
