@@ -17,6 +17,10 @@ nothing older than the latest full replacement).  So
 * old runs stay on storage until a retention job outside this library
   removes them - library code never deletes a folder it was given.
 
+Reads list only the runs that still hold current rows.  Once these exceed
+``most_runs``, the next partial replacement also compacts the table, so a read
+never gathers more than that many runs however often the table is refreshed.
+
 "Latest" goes by the time of the commit, so a slow run that started earlier but
 commits last wins.  Text partition values are stored behind a mark, as storage
 would turn empty text into NULL.
@@ -33,8 +37,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUN = "run"
-
-
 COMMITTED = "committed"
 # Stands before every text partition value on storage.
 MARK = "_"
@@ -48,8 +50,15 @@ def new_run_id() -> str:
 class PublishedTable:
     """A table under ``root`` with a fixed schema and partition columns."""
 
-    def __init__(self, root: str, schema: T.StructType, partition_cols: Sequence[str] = ()):
+    def __init__(
+        self,
+        root: str,
+        schema: T.StructType,
+        partition_cols: Sequence[str] = (),
+        most_runs: int = 40,
+    ):
         self.root = root.rstrip("/")
+        self.most_runs = most_runs
         self.schema = schema
         self.partition_cols = list(partition_cols)
         names = [f.name for f in schema.fields]
@@ -93,7 +102,7 @@ class PublishedTable:
         if keys is None:
             # The keys of the rows as written, not of a second evaluation.
             keys = (
-                self._stored(spark).filter(F.col(RUN) == run).select(*self.partition_cols).distinct()
+                self._stored(spark, [run]).select(*self.partition_cols).distinct()
                 if self.partition_cols
                 else spark.range(1).select()
             )
@@ -114,14 +123,15 @@ class PublishedTable:
         kinds = {f.name: f.dataType for f in self.schema.fields}
         return {c: change(F.col(c)) for c in self.partition_cols if kinds[c] == T.StringType()}
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        """The rows of all runs, with their run."""
+    def _stored(self, spark: SparkSession, runs: Sequence[str]) -> DataFrame:
+        """The rows of some runs, with their run; other runs are not even listed."""
         keys = [f for f in self.schema.fields if f.name in self.partition_cols]
         schema = T.StructType(
             [f for f in self.schema.fields if f.name not in self.partition_cols]
             + [T.StructField(RUN, T.StringType()), *keys]
         )
-        rows = spark.read.schema(schema).parquet(self.data_path)
+        paths = [f"{self.data_path}/{RUN}={run}" for run in runs]
+        rows = spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
         return rows.withColumns(self._text_keys(lambda c: F.substring(c, len(MARK) + 1, 2**30)))
 
     def replace_all(self, df: DataFrame) -> str:
@@ -137,7 +147,11 @@ class PublishedTable:
         if not self.partition_cols:
             raise ValueError("replace_partitions needs partition columns")
         keys = keys.select(*self.partition_cols).distinct()
-        return self._write(df, keys, False)
+        run = self._write(df, keys, False)
+        spark = df.sparkSession
+        if len(self._live_runs(self.current_versions(spark))) > self.most_runs:
+            self.compact(spark)
+        return run
 
     def compact(self, spark: SparkSession) -> str:
         """Republish the current rows as one full replacement.
@@ -170,14 +184,17 @@ class PublishedTable:
             return live.agg(latest)
         return live.groupBy(*self.partition_cols).agg(latest)
 
+    def _live_runs(self, versions: DataFrame) -> list[str]:
+        """The runs that still hold current rows, at most a few more than ``most_runs``."""
+        return [row[RUN] for row in versions.select(RUN).distinct().collect()]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows of the table (empty with the schema if never written)."""
         versions = self.current_versions(spark)
-        if versions is None:
+        live = [] if versions is None else self._live_runs(versions)
+        if not live:
             return spark.createDataFrame([], self.schema)
-        # Only runs that still hold current rows are read; they are few, one per load.
-        live = [row[RUN] for row in versions.select(RUN).distinct().collect()]
-        data = self._stored(spark).filter(F.col(RUN).isin(live))
+        data = self._stored(spark, live).filter(F.col(RUN).isin(live))
         keys = [RUN, *self.partition_cols]
         current = data.join(versions, [data[k].eqNullSafe(versions[k]) for k in keys], "left_semi")
         return current.select(*[f.name for f in self.schema.fields])

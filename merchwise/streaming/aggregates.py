@@ -2,10 +2,9 @@
 
 Sales rows keep arriving late and restated, so there is no watermark and no
 age cut-off: the aggregation state keeps every key (use the RocksDB state
-store on a cluster).  The query runs in update mode; each micro-batch's
-changed totals are published under their batch id, which makes a replayed
-batch rewrite the same rows instead of adding them again.  The current
-value of a key is the one from the latest batch that changed it.
+store on a cluster).  The query runs in update mode: a micro-batch yields the
+new totals of the keys it changed, which replace the stored ones.  A replayed
+batch replaces them by the same totals instead of adding them again.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from merchwise.functions.arith import net_sum
-from merchwise.operators.aggregates import NET_PAIRS
+from merchwise.operators.aggregates import NET_PAIRS, latest_per_key
 from merchwise.operators.joins import join_sales_products
 from merchwise.operators.ranking import top_styles
 from merchwise.sinks.published import PublishedTable
@@ -28,42 +27,38 @@ BATCH = "batch_id"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class KeyedUpdates:
-    """Per-batch updates of keyed values, published under ``root``.
+class KeyedTotals:
+    """The latest value of every key of a stream, published under ``root``.
 
-    Stored partitioned by ``partition_cols`` (taken from the values, e.g. the
-    week) and the batch id, so readers of a few weeks list and read only
-    those weeks' updates.
+    Stored by ``partition_col`` (e.g. the week) with the batch that last
+    changed each key.  A batch merges its changes into the partitions it
+    touches and replaces them, so the work of a batch does not grow with the
+    number of batches before it.
     """
 
     def __init__(
-        self,
-        root: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        partition_cols: Sequence[str] = ("end_dt",),
+        self, root: str, schema: T.StructType, keys: Sequence[str], partition_col: str = "end_dt"
     ):
         self.keys = list(keys)
         self.schema = schema
-        self.partition_cols = list(partition_cols)
+        self.partition_col = partition_col
         self.table = PublishedTable(
-            root,
-            T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]),
-            [*self.partition_cols, BATCH],
+            root, T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]), [partition_col]
         )
 
     def publish(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
         rows = updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        self.table.replace_partitions(rows, rows.select(*self.partition_cols, BATCH).distinct())
+        touched = rows.select(self.partition_col).distinct()
+        # Partition keys are few; as a list they prune the files read back.
+        values = [r[0] for r in touched.collect()]
+        held = self.table.read(spark).filter(F.col(self.partition_col).isin(values))
+        merged = latest_per_key(held.unionByName(rows), self.keys, [BATCH])
+        self.table.replace_partitions(merged, touched)
 
-    def current(self, spark: SparkSession, where=None) -> DataFrame:
-        """The latest value of every key (optionally of the partitions ``where`` selects)."""
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        updates = self.table.read(spark)
-        if where is not None:
-            updates = updates.filter(where)
-        latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest value of every key."""
+        return self.table.read(spark).drop(BATCH)
 
 
 STYLE_WEEK_TOTALS = T.StructType(
@@ -119,7 +114,7 @@ def _start(
 class StyleWeekStream:
     """Brand x style x week net sales and units, and each brand week's top ten.
 
-    Under ``root``: ``totals`` (per-batch updated totals), ``top_ten`` (the
+    Under ``root``: ``totals`` (of every style week), ``top_ten`` (the
     top ten of every brand in each week a batch touched, replacing that week)
     and ``checkpoint``.
     """
@@ -127,7 +122,7 @@ class StyleWeekStream:
     def __init__(self, root: str, n: int = 10):
         self.root = root.rstrip("/")
         self.n = n
-        self.totals = KeyedUpdates(f"{self.root}/totals", STYLE_WEEK_TOTALS, ["brd_cd", "style_cd", "end_dt"])
+        self.totals = KeyedTotals(f"{self.root}/totals", STYLE_WEEK_TOTALS, ["brd_cd", "style_cd", "end_dt"])
         self.top_ten = PublishedTable(f"{self.root}/top_ten", TOP_TEN, ["end_dt"])
 
     def start(
@@ -157,7 +152,7 @@ class StyleWeekStream:
             # the data); as an IN-list they prune the updates read back.
             weeks = sorted(r[0] for r in updates.select("end_dt").distinct().collect())
             touched = spark.createDataFrame([(w,) for w in weeks], "end_dt date")
-            current = self.totals.current(spark, F.col("end_dt").isin(weeks))
+            current = self.totals.current(spark).filter(F.col("end_dt").isin(weeks))
             ranked = top_styles(current, self.n).select(*TOP_TEN.fieldNames())
             self.top_ten.replace_partitions(ranked, touched)
         finally:
@@ -188,7 +183,7 @@ class LateRowsStream:
     def __init__(self, root: str, days: int = 8):
         self.root = root.rstrip("/")
         self.days = days
-        self.counts = KeyedUpdates(f"{self.root}/late", LATE_ROWS, ["brd_cd", "end_dt"])
+        self.counts = KeyedTotals(f"{self.root}/late", LATE_ROWS, ["brd_cd", "end_dt"])
 
     def start(
         self,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from merchwise.operators.aggregates import style_week_rollup
 from merchwise.operators.joins import join_sales_products
 from merchwise.schemas import PRODUCTS, WEEKLY_SALES
-from merchwise.streaming.aggregates import LateRowsStream, StyleWeekStream
+from merchwise.streaming.aggregates import LATE_ROWS, KeyedTotals, LateRowsStream, StyleWeekStream
 from merchwise.streaming.ingest import read_ingested, read_quarantined, start_weekly_sales_ingest
 from tests.fixtures import base_rows, other_measures, sales_row
 from tests.helpers import norm
@@ -95,3 +95,20 @@ def test_late_rows_counted_after_eight_days(spark, tmp_path):
             expected[(brand, week)] = (n + 1, max(delay, (loaded.date() - week).days))
     assert got == expected
     assert got[("M", W)] == (2, 9)
+
+
+def test_totals_read_few_files_after_many_batches(spark, tmp_path):
+    totals = KeyedTotals(str(tmp_path), LATE_ROWS, ["brd_cd", "end_dt"])
+    totals.table.most_runs = 4
+    weeks = [W - dt.timedelta(days=7 * i) for i in range(7)]
+    expected = {}
+    for batch in range(15):
+        week = weeks[batch % 7]
+        rows = [("M", week, batch, 1)] + [(None, week, batch, 2)] * (batch % 2)
+        expected |= {r[:2]: r for r in rows}
+        for _ in range(1 + (batch == 9)):  # one batch is replayed
+            totals.publish(spark.createDataFrame(rows, LATE_ROWS), batch)
+    # A restarted job finds the same table.
+    current = KeyedTotals(str(tmp_path), LATE_ROWS, ["brd_cd", "end_dt"]).current(spark)
+    assert {r[:2]: tuple(r) for r in current.collect()} == expected
+    assert len({f.split("run=")[1].split("/")[0] for f in current.inputFiles() if "/data/" in f}) <= 4
