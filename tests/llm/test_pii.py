@@ -72,6 +72,20 @@ def test_checksums_and_context_decide(spark):
     assert got == {0: [("iban", 5, 32)], 1: [], 2: [("ssn", 11, 22)], 3: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    accounts = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947",
+                "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "FR14 2004 1010 0505 0001 3M02 606"]
+    after = ["", " Thanks", " A", " PLEASE PAY", " 7", " 2024 B", ", Ok", " DE89 3704 0044 0532 0130 00"]
+    texts = [f"to {account}{end}" for account in accounts for end in after]
+    got = found(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for i, text in enumerate(texts):
+        account = accounts[i // len(after)]
+        spans = [text[s:e] for kind, s, e in got[i] if kind == "iban"]
+        assert spans == [account] + [x[1:] for x in after[-1:] if text.endswith(x)], text
+    joined = spark.createDataFrame([(0, f"{accounts[0]}1 {accounts[0]}x")], "doc_id long, text string")
+    assert not [s for s in found(joined)[0] if s[0] == "iban"]
+
+
 def test_redaction_leaves_no_span_and_no_other_change(spark):
     rows = [
         (0, "é write to jo@mail.example.com or +1 (017) 555-7713!", "x"),
