@@ -35,7 +35,13 @@ def document_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFr
     """Shard and slot of every document, and its shard once there is one more."""
     placed = sharding.assign_shards(_documents(spark, source), shards)
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        "grown_shard",
     )
 
 
@@ -98,8 +104,17 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """Every piece of every document in sequences of at most 2048 tokens."""
-    return packing.pack(_documents(spark, source), _tokenizer(tokenizers, "word_bpe_49k.json"))
+    """Place and checksum of every piece of every document in sequences of at most 2048 tokens."""
+    packed = packing.pack(_documents(spark, source), _tokenizer(tokenizers, "word_bpe_49k.json"))
+    return packed.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
 
 
 def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:

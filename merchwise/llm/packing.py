@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -19,7 +18,7 @@ from merchwise.llm.wordcache import WordCache
 from merchwise.session import shared_dir
 
 PIECE = (
-    "id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
+    "id {kind}, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, open boolean"
 )
 # Letters whose lower case is one letter wherever they stand.
@@ -103,29 +102,29 @@ def _pack(
     windows = Windows(window, most, _first_id(0))
     end = np.array([end_id], "<u4").tobytes()
     held: dict[int, list[tuple]] = {}  # pieces by their window, while it is open
+    kind = None
     for batch in batches:
-        done: list[tuple] = []
+        kind = batch.schema.field(0).type
         for own, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             ids = encode_text(path, text.as_py()) + end
             total = len(ids) // 4
             for start in range(0, total, window):
                 part = ids[4 * start : 4 * (start + window)]
                 sequence, offset = windows.place(len(part) // 4)
-                piece = (own, start, len(part) // 4, zlib.crc32(part), total, sequence, offset, False)
+                piece = (own, start, len(part) // 4, part, total, sequence, offset, False)
                 held.setdefault(sequence, []).append(piece)
             if len(held) > 2 * most:
                 still = {s for _, s in windows.free}
-                done += [p for s in list(held) if s not in still for p in held.pop(s)]
-        yield _rows(batch.schema.field(0).type, done)
+                yield _rows(kind, [p for s in list(held) if s not in still for p in held.pop(s)])
     still = {s for _, s in windows.free}
     left = [(*p[:-1], s in still) for s, pieces in held.items() for p in pieces]
     if left:
-        yield _rows(batch.schema.field(0).type, left)
+        yield _rows(kind, left)
 
 
 def _rows(kind: pa.DataType, pieces: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*pieces)) or [()] * 8
-    types = [kind, *[pa.int64()] * 6, pa.bool_()]
+    columns = list(zip(*pieces))
+    types = [kind, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3, pa.bool_()]
     names = [x.split()[0] for x in PIECE.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
@@ -158,8 +157,9 @@ def pack(
 
     A document is the ids of its text and then ``end_id``; a NULL text counts as
     empty.  Returns a row for each piece: the id, ``start`` (the document's
-    tokens before it), ``length``, ``ids_crc32`` of its little-endian 32-bit
-    ids, ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.
+    tokens before it), ``length``, its ``ids`` as little-endian 32-bit integers,
+    ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.  The ids of
+    a sequence's pieces, joined by ``offset``, are the tokens to train on.
 
     Every task keeps ``open_windows`` windows open.  A document fills whole
     windows first; its rest goes into the open window where it leaves the least
@@ -182,12 +182,20 @@ def pack(
         .mapInArrow(partial(_merge, window, open_windows), "sequence_id long, into long, shift long")
         .checkpoint()
     )
-    return placed.join(merged, "sequence_id", "left").select(
+    # Only what was packed again needs its new place, so full windows are not shuffled.
+    moved = placed.filter("open").join(merged, "sequence_id")
+    return _pieces(placed.filter("NOT open"), id_col, "sequence_id", "offset").union(
+        _pieces(moved, id_col, "into", "offset + shift")
+    )
+
+
+def _pieces(placed: DataFrame, id_col: str, sequence: str, offset: str) -> DataFrame:
+    return placed.select(
         F.col("id").alias(id_col),
         "start",
         "length",
-        "ids_crc32",
+        "ids",
         "doc_tokens",
-        F.coalesce("into", "sequence_id").alias("sequence_id"),
-        (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
+        F.expr(sequence).alias("sequence_id"),
+        F.expr(offset).alias("offset"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The generator of the published algorithm (Lamping and Veach, 2014).
@@ -54,46 +54,37 @@ def assign_shards(
 ) -> DataFrame:
     """Deal documents into shards and number the rows of each shard.
 
-    Returns the id, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard``,
-    ``slot`` (0, 1, 2, ... within the shard) and ``grown_shard``, the shard
-    with one more shard.  Only the id decides the shard: equal ids share one.
-    A NULL id is a key like any other; a NULL text counts as empty.
+    Returns the documents with ``shard``, ``slot`` (0, 1, 2, ... within the
+    shard) and ``grown_shard``, the shard with one more shard; these replace
+    columns of the same names.  Only the id decides the shard: equal ids share
+    one.  A NULL id is a key like any other.
 
     No task sees a whole shard: rows are numbered within ``SLOT_PARTS`` parts
-    of it, and each part starts where the earlier ones end.  Texts are reduced
-    to size and checksum before anything is shuffled.
+    of it, and each part starts where the earlier ones end.
     """
     key = F.xxhash64(F.col(id_col))
     place = [
         jump_hash(key, shards).alias("shard"),
-        F.pmod(F.hash(F.col(id_col)), F.lit(SLOT_PARTS)).alias("part"),
+        F.pmod(F.hash(F.col(id_col)), F.lit(SLOT_PARTS)).alias("_part"),
     ]
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(F.col(text_col), F.lit(""))).alias("text_crc32"),
-        jump_hash(key, shards + 1).alias("grown_shard"),
-        *place,
-    )
+    own = [c for c in docs.columns if c not in ("shard", "slot", "grown_shard")]
+    rows = docs.select(*own, jump_hash(key, shards + 1).alias("grown_shard"), *place)
     starts = (
         docs.select(*place)
-        .groupBy("shard", "part")
+        .groupBy("shard", "_part")
         .agg(F.count(F.lit(1)).alias("rows"))
         .selectExpr(
             "shard",
-            "part",
-            "sum(rows) OVER (PARTITION BY shard ORDER BY part) - rows AS start",
+            "_part",
+            "sum(rows) OVER (PARTITION BY shard ORDER BY _part) - rows AS _start",
         )
     )
-    numbered = rows.selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY shard, part ORDER BY id, size, text_crc32) - 1 AS nth",
-    )
-    return numbered.join(starts, ["shard", "part"]).select(
-        F.col("id").alias(id_col),
-        "size",
-        "text_crc32",
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    order = Window.partitionBy("shard", "_part").orderBy(id_col, F.octet_length(text), F.crc32(text))
+    numbered = rows.withColumn("_nth", F.row_number().over(order) - 1)
+    return numbered.join(starts, ["shard", "_part"]).select(
+        *own,
         "shard",
-        (F.col("start") + F.col("nth")).cast("long").alias("slot"),
+        (F.col("_start") + F.col("_nth")).cast("long").alias("slot"),
         "grown_shard",
     )

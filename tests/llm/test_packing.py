@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from merchwise.llm import jobs
 from merchwise.llm.packing import encode_text, pack
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -40,7 +41,7 @@ def test_every_token_lies_in_one_piece_and_little_is_padded(spark):
         for p in sorted(own, key=lambda p: p.start):
             assert p.start == at and p.doc_tokens == len(ids) // 4
             at += p.length
-            assert p.ids_crc32 == zlib.crc32(ids[4 * p.start : 4 * at])
+            assert p.ids == ids[4 * p.start : 4 * at]
         assert at == len(ids) // 4
     for own in by_sequence.values():
         at = 0
@@ -51,3 +52,14 @@ def test_every_token_lies_in_one_piece_and_little_is_padded(spark):
     total = sum(p.length for p in pieces)
     assert total > 0.97 * 2048 * (len(by_sequence) - 16)
     assert pack(df.limit(0), TOKENIZER).count() == 0
+
+
+def test_jobs_return_checksums_of_texts_and_ids(spark, tmp_path):
+    texts = ["The first text.", "é", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    for r in jobs.packed_documents(spark, str(tmp_path)).collect():
+        assert r.ids_crc32 == zlib.crc32(encode_text(TOKENIZER, texts[r.doc_id]) + b"\1\0\0\0")
+    for r in jobs.document_shards(spark, str(tmp_path)).collect():
+        text = (texts[r.doc_id] or "").encode()
+        assert (r.size, r.text_crc32) == (len(text) + 1, zlib.crc32(text))

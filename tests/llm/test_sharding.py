@@ -1,6 +1,5 @@
 """Shards against a plain loop over the published algorithm."""
 
-import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -37,6 +36,5 @@ def test_slots_are_gapless_and_growth_moves_rows_only_to_the_new_shard(spark):
         assert r.grown_shard in (r.shard, 8)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert set(slots) == set(range(8))
-    want = Counter((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t, _ in rows)
-    assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == want
+    assert Counter((r.doc_id, r.text) for r in got) == Counter((i, t) for i, t, _ in rows)
     assert assign_shards(df.limit(0), 8).count() == 0
