@@ -19,6 +19,8 @@ from merchwise.session import shared_dir
 BLOCK = 2000
 # Vectors that a bucket holds on average.
 BUCKET = 512
+# Vectors from which on each one needs more filters.
+FEW = 80_000
 SEED = 11
 
 
@@ -43,6 +45,17 @@ def unit_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return good, rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def filter_counts(rows: int, filters: int) -> tuple[int, int]:
+    """Directions of each half, and filters of each vector, for a table of ``rows`` vectors.
+
+    More directions make narrower caps, in which fewer near pairs meet.  With
+    the fifth root of the rows as many more filters for each vector, the share
+    of pairs found stays the same.
+    """
+    filters = math.ceil(filters * max(1.0, rows / FEW) ** 0.2)
+    return max(16, math.ceil(math.sqrt(rows * filters / BUCKET))), filters
+
+
 def _top(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
 
@@ -149,7 +162,8 @@ def near_vectors(
     score of the last one is the threshold that the others exceed.  Vectors that
     meet in a filter are compared exactly, so every link is true, and with more
     filters fewer are missed.  The number of filters grows
-    with the table, so an average bucket stays small.  A bucket of more than
+    with the table, so an average bucket stays small, and beyond ``FEW`` vectors
+    each goes to more than ``filters`` of them; see ``filter_counts``.  A bucket of more than
     ``BLOCK`` vectors is compared in pairs of parts by separate tasks, and only
     counts and connecting links leave a task, never all pairs.
     """
@@ -159,7 +173,7 @@ def near_vectors(
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.min(vector_col).alias("vector"))
     )
-    codes = max(16, math.ceil(math.sqrt(vectors.count() * filters / BUCKET)))
+    codes, filters = filter_counts(vectors.count(), filters)
     kind = rows.schema["id"].dataType.simpleString()
     met = rows.mapInArrow(
         partial(_decode, codes, filters),

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from merchwise.llm import embedding_dedup
-from merchwise.llm.embedding_dedup import near_vectors
+from merchwise.llm.embedding_dedup import closest_filters, filter_counts, near_vectors
 
 
 def brute(ids, vectors, similarity=0.9):
@@ -49,3 +49,18 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
 def test_an_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vectors(df).count() == 0
+
+
+@pytest.mark.parametrize("rows", [80_000, 2_300_000, 76_000_000])
+def test_near_pairs_meet_in_tables_of_any_size(rows):
+    rng = np.random.default_rng(6)
+    one, other = rng.standard_normal((2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.9 * one + np.sqrt(1 - 0.9**2) * other
+    met = 0
+    for at in range(0, 3000, 250):
+        lists = [closest_filters(x[at : at + 250], *filter_counts(rows, 20)) for x in (one, near)]
+        met += sum(bool(np.intersect1d(a, b).size) for a, b in zip(*lists))
+    assert met >= 0.996 * 3000
