@@ -7,6 +7,7 @@ as counts, checksums and group ids, that later steps can join or compare.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from merchwise.llm import (
     embedding_dedup,
     exact_dedup,
+    hard_negatives,
     language_id,
     packing,
     pieces,
     pii,
     sharding,
     simhash,
+    toxicity,
 )
+from merchwise.llm.vector_codes import compress
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
@@ -120,3 +124,42 @@ def packed_documents(spark: SparkSession, source: str, tokenizers: str | None =
 def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
     """Number of near duplicates of every embedding and the group they form."""
     return embedding_dedup.near_vectors(spark.read.parquet(f"{source}/embeddings.parquet"))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs, labels = _documents(spark, source), spark.read.parquet(f"{source}/labels.parquet")
+    held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, labels.filter(~held))
+    return toxicity.rate(docs, model).select(
+        "doc_id",
+        held.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def vector_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Code and error of every embedding, the error of its label, and a checksum of the codebooks."""
+    coded, codebooks = compress(spark.read.parquet(f"{source}/embeddings.parquet"))
+    totals = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    # One byte of each 32-bit code; codebooks have no more than 16 entries.
+    code = F.regexp_replace(F.lower(F.hex("codes")), "(..)000000", "$1")
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id",
+        code.alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def vector_negatives(spark: SparkSession, source: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with a seventh of the labels moved on by one.
+
+    The moved labels stand for wrong ones, which a miner has to live with.
+    """
+    vectors = spark.read.parquet(f"{source}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), "vec_id % 100 = 0")
