@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # Characters before and after a span that are searched for context words.
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.4
+# Matches that are placed together; see ``_fold``.
+BLOCK = 256
 # The score from which a span counts as personal data.
 THRESHOLD = 0.5
 
@@ -121,6 +124,51 @@ def _valid(kind: Kind, match: Column) -> Column:
     return match.isNotNull()
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _fold(
+    items: Column,
+    text: Column,
+    empty: Column,
+    part: Callable[[Column, Column], tuple[Column, Column]],
+    step: Callable[[Column, Column, Column], Column],
+) -> Column:
+    """``(at, out)`` after all items, from left to right, in time that grows with their number.
+
+    ``step`` takes the state ``(at, out)``, an item and a ``(start, text)`` to cut
+    from, and returns the next state; ``empty`` is an empty ``out``.  Items come
+    in blocks of ``BLOCK``, so that only a short list is copied for each one, and
+    short stretches of text are searched for their characters.  ``part`` names
+    the stretch of a block: its start and end.
+    """
+
+    def state(at: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), out.alias("out"))
+
+    def fold_block(done: Column, block: Column) -> Column:
+        start, end = part(done.at, block)
+        stretch = F.struct(start.alias("start"), F.substring(text, start + 1, end - start).alias("text"))
+        folded = _let(
+            stretch, lambda own: F.aggregate(block, state(done.at, empty), lambda s, item: step(s, item, own))
+        )
+        return _let(folded, lambda x: state(x.at, F.concat(done.out, F.array(x.out))))
+
+    def fold_all(items: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+            state(F.lit(0), F.slice(F.array(empty), 1, 0)),
+            lambda done, nth: _let(
+                F.slice(items, nth * BLOCK + 1, F.lit(BLOCK)), lambda block: fold_block(done, block)
+            ),
+            lambda done: state(done.at, F.flatten(done.out)),
+        )
+
+    return _let(items, lambda found: F.when(F.size(found) > 0, fold_all(found)).otherwise(state(F.lit(0), empty)))
+
+
 def _spans_of(text: Column, kind: Kind) -> Column:
     """The spans of one kind, from left to right.
 
@@ -129,14 +177,20 @@ def _spans_of(text: Column, kind: Kind) -> Column:
     """
     none = F.array().cast(SPANS)
 
-    def place(state: Column, pair: Column) -> Column:
+    def part(at: Column, block: Column) -> tuple[Column, Column]:
+        if not kind.context:
+            return at, at
+        length = F.aggregate(block, F.lit(0), lambda n, pair: n + F.length(pair.before) + F.length(pair.match))
+        return F.greatest(at - CONTEXT_CHARS, F.lit(0)), at + length + CONTEXT_CHARS
+
+    def place(state: Column, pair: Column, stretch: Column) -> Column:
         start = state.at + F.length(pair.before)
         end = start + F.length(pair.match)
         score = F.lit(kind.base)
         if kind.context:
             near = F.substring(
-                text,
-                F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1,
+                stretch.text,
+                F.greatest(start - CONTEXT_CHARS, F.lit(0)) - stretch.start + 1,
                 F.length(pair.match) + 2 * CONTEXT_CHARS,
             )
             named = F.lower(near).rlike(rf"\b(?:{kind.context})")
@@ -148,7 +202,7 @@ def _spans_of(text: Column, kind: Kind) -> Column:
         kept = F.when(holds, F.filter(F.array(span), lambda s: s.score >= THRESHOLD)).otherwise(none)
         return F.struct(
             end.alias("at"),
-            F.when(F.size(kept) > 0, F.concat(state.spans, kept)).otherwise(state.spans).alias("spans"),
+            F.when(F.size(kept) > 0, F.concat(state.out, kept)).otherwise(state.out).alias("out"),
         )
 
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
@@ -157,10 +211,7 @@ def _spans_of(text: Column, kind: Kind) -> Column:
         matches,
         lambda before, match: F.struct(before.alias("before"), match.alias("match")),
     )
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(
-        text.rlike(kind.hint), F.aggregate(pairs, start, place, lambda state: state.spans)
-    ).otherwise(none)
+    return F.when(text.rlike(kind.hint), _fold(pairs, text, none, part, place).out).otherwise(none)
 
 
 def find_spans(text: Column) -> Column:
@@ -188,22 +239,22 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     marked = docs.select(F.struct("*").alias("row"), find_spans(F.col(text_col)).alias("spans"))
     text = F.col(f"row.{text_col}")
 
-    def cut(state: Column, span: Column) -> Column:
-        clear = F.substring(text, state.at + 1, span.start - state.at)
+    def part(at: Column, block: Column) -> tuple[Column, Column]:
+        return at, F.greatest(at, F.element_at(block, -1).start)
+
+    def cut(state: Column, span: Column, stretch: Column) -> Column:
+        clear = F.substring(stretch.text, state.at - stretch.start + 1, span.start - state.at)
         mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
         return F.struct(
             F.greatest(state.at, span.end).alias("at"),
             F.when(span.start < state.at, state.out)
-            .otherwise(F.concat(state.out, clear, mark))
+            .otherwise(F.concat(state.out, F.array(clear, mark)))
             .alias("out"),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(
-        F.array_sort("spans"),
-        start,
-        cut,
-        lambda state: F.concat(state.out, F.substring(text, state.at + 1, F.length(text))),
+    clean = _let(
+        _fold(F.array_sort("spans"), text, F.array().cast("array<string>"), part, cut),
+        lambda done: F.concat(F.array_join(done.out, ""), F.substring(text, done.at + 1, F.length(text))),
     )
     changed = F.when(F.size("spans") > 0, clean).otherwise(text)
     return marked.select(

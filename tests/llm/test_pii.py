@@ -6,6 +6,7 @@ All names, numbers and addresses are made up for the test.
 import random
 import re
 
+from merchwise.llm import pii
 from merchwise.llm.pii import annotate, redact
 
 PLAIN = {
@@ -104,3 +105,24 @@ def test_redaction_leaves_no_span_and_no_other_change(spark):
         3: (None, "a@b.co"),
         4: ("", "x"),
     }
+
+
+def test_texts_with_many_matches_keep_every_place(spark):
+    """Made-up contact lists that take several blocks of matches."""
+    count = 3 * pii.BLOCK + 5
+    text = "ü " + "".join(f"{'card ' * (i % 5 == 0)}n{i}@ex.org; 078-05-{i:04d} | " for i in range(count))
+    text = text.replace("card ", "tax id ")
+    row = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = pii.annotate(row).first().spans
+    emails = [(m.start(), m.end()) for m in re.finditer(r"n\d+@ex\.org", text)]
+    assert [(s.start, s.end) for s in spans if s.kind == "email"] == emails
+    numbers = [
+        (m.start(), m.end())
+        for m in re.finditer(r"078-05-\d{4}", text)
+        if "tax id" in text[max(0, m.start() - pii.CONTEXT_CHARS) : m.end() + pii.CONTEXT_CHARS]
+    ]
+    assert [(s.start, s.end) for s in spans if s.kind == "ssn"] == numbers and len(numbers) > pii.BLOCK
+    want, at = "", 0
+    for start, end, kind in sorted([(*x, "[EMAIL]") for x in emails] + [(*x, "[SSN]") for x in numbers]):
+        want, at = want + text[at:start] + kind, end
+    assert pii.redact(row).first().text == want + text[at:]
