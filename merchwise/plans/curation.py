@@ -3,7 +3,8 @@ and the incrementally refreshed style-week mart.
 
 All writes go through ``PublishedTable``: a merge replaces exactly the
 partitions its batch touches, a failed run changes nothing, and applying the
-same batch again gives the same table.
+same batch again gives the same table.  Merged rows are stored in a checkpoint
+before they replace those they were made from.
 """
 
 from __future__ import annotations
@@ -88,12 +89,11 @@ def weekly_sales_table(root: str) -> PublishedTable:
     return PublishedTable(root, WEEKLY_SALES, FACT_PARTITIONS)
 
 
-def merge_weekly_sales(spark: SparkSession, curated: PublishedTable, batch: DataFrame) -> str:
+def merge_weekly_sales(spark: SparkSession, curated: PublishedTable, batch: DataFrame) -> None:
     """Merge a load batch into the curated fact: the latest ``load_ts`` per key wins.
 
     Rows without a full key are left out.  Only the week-brand partitions
-    the batch touches are read and replaced; the merged rows go to a new
-    run folder, so reading and writing the table in one job is safe.
+    the batch touches are read and replaced.
     """
     rows = batch.select(*curated.schema.fieldNames()).filter(
         F.col("prdt_cd").isNotNull() & F.col("brd_cd").isNotNull() & F.col("end_dt").isNotNull()
@@ -101,14 +101,14 @@ def merge_weekly_sales(spark: SparkSession, curated: PublishedTable, batch: Data
     touched, prune = touched_partitions(rows, FACT_PARTITIONS)
     existing = curated.read(spark).filter(prune).join(touched, list(FACT_PARTITIONS), "left_semi")
     merged = latest_per_key(existing.unionByName(rows), FACT_KEY, ["load_ts"])
-    return curated.replace_partitions(merged, touched)
+    curated.replace_partitions(merged.checkpoint(), touched)
 
 
 def products_table(root: str) -> PublishedTable:
     return PublishedTable(root, PRODUCTS)
 
 
-def merge_products(spark: SparkSession, master: PublishedTable, delivery: DataFrame) -> str:
+def merge_products(spark: SparkSession, master: PublishedTable, delivery: DataFrame) -> None:
     """Merge a product-master delivery: the version with the latest ``upd_ts`` wins.
 
     Versions are never merged column by column, so a NULL in the latest
@@ -116,7 +116,7 @@ def merge_products(spark: SparkSession, master: PublishedTable, delivery: DataFr
     """
     rows = delivery.select(*master.schema.fieldNames()).filter(F.col("prdt_cd").isNotNull())
     merged = latest_per_key(master.read(spark).unionByName(rows), ["prdt_cd"], ["upd_ts"])
-    return master.replace_all(merged)
+    master.replace_all(merged.checkpoint())
 
 
 MART_PARTITIONS = ("end_dt", "brd_cd")
@@ -144,7 +144,7 @@ class StyleWeekMart:
 
     def refresh(
         self, spark: SparkSession, batch_id: str, batch: DataFrame, products: DataFrame
-    ) -> str:
+    ) -> None:
         rows = batch.select(*WEEKLY_SALES.fieldNames()).withColumn("batch_id", F.lit(batch_id))
         self.landing.replace_partitions(rows, rows.select(LANDING_PARTITION, "batch_id").distinct())
         touched, prune = touched_partitions(
@@ -154,14 +154,14 @@ class StyleWeekMart:
             self.landing.read(spark).filter(prune).join(touched, list(MART_PARTITIONS), "left_semi")
         )
         rollup = style_week_rollup(join_sales_products(loaded, products))
-        return self.mart.replace_partitions(rollup, touched)
+        self.mart.replace_partitions(rollup, touched)
 
-    def rebuild(self, spark: SparkSession, products: DataFrame) -> str:
+    def rebuild(self, spark: SparkSession, products: DataFrame) -> None:
         """Recompute the whole mart, e.g. after the product master changed."""
         loaded = self.landing.read(spark).filter(
             F.col("brd_cd").isNotNull() & F.col("end_dt").isNotNull()
         )
-        return self.mart.replace_all(style_week_rollup(join_sales_products(loaded, products)))
+        self.mart.replace_all(style_week_rollup(join_sales_products(loaded, products)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.mart.read(spark)

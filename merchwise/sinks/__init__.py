@@ -1,4 +1,4 @@
-"""Writers: published (versioned, partition-replacing) tables and JSON export."""
+"""Writers: published tables, replaced by partition, and JSON export."""
 
 from merchwise.sinks.json_export import export_json
 from merchwise.sinks.published import PublishedTable

@@ -1,200 +1,108 @@
-"""Published tables: partitions replaced atomically, nothing ever deleted.
+"""Partitioned Parquet tables whose partitions are replaced as a whole.
 
-A published table lives under one root folder:
+Spark's dynamic partition overwrite puts new files in place only when a job has
+succeeded, so a failed run changes nothing and running again gives the same
+table.  Two things go beyond it:
 
-* ``data/run=<run id>/<partition columns>/part-*.parquet`` - the rows each
-  run wrote, partitioned as the table is;
-* ``commits/run=<run id>/part-*.parquet`` - the run's manifest: the
-  partition keys it replaced and whether it replaced the whole table.
-
-A run first writes its rows, then its manifest.  Readers take, for every
-partition key, the rows of the latest committed run that replaced it (and
-nothing older than the latest full replacement).  So
-
-* a run that fails before its manifest is committed changes nothing;
-* a partition replaced by a run that wrote no rows for it reads as empty;
-* re-running with the same input gives the same table;
-* old runs stay on storage until a retention job outside this library
-  removes them - library code never deletes a folder it was given.
-
-Reads list only the runs that still hold current rows.  Once these exceed
-``most_runs``, the next partial replacement also compacts the table, so a read
-never gathers more than that many runs however often the table is refreshed.
-
-"Latest" goes by the time of the commit, so a slow run that started earlier but
-commits last wins.  Text partition values are stored behind a mark, as storage
-would turn empty text into NULL.
+* That overwrite leaves a partition alone if it gets no rows.  Each replaced
+  partition therefore gets one placeholder row, which reads leave out, so a
+  partition without rows is cleared.
+* Storage turns empty text in a partition column into NULL.  Text is stored
+  behind a mark.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RUN = "run"
-COMMITTED = "committed"
+# False for placeholders.
+HELD = T.StructField("holds_row", T.BooleanType())
+# The only partition of a table without partition columns.
+WHOLE = T.StructField("whole_table", T.IntegerType())
 # Stands before every text partition value on storage.
 MARK = "_"
 
 
-def new_run_id() -> str:
-    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
-
-
 class PublishedTable:
     """A table under ``root`` with a fixed schema and partition columns."""
 
-    def __init__(
-        self,
-        root: str,
-        schema: T.StructType,
-        partition_cols: Sequence[str] = (),
-        most_runs: int = 40,
-    ):
+    def __init__(self, root: str, schema: T.StructType, partition_cols: Sequence[str] = ()):
         self.root = root.rstrip("/")
-        self.most_runs = most_runs
         self.schema = schema
         self.partition_cols = list(partition_cols)
-        names = [f.name for f in schema.fields]
-        missing = [c for c in self.partition_cols if c not in names]
+        missing = [c for c in self.partition_cols if c not in schema.fieldNames()]
         if missing:
             raise ValueError(f"partition columns {missing} are not in the schema")
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commits"
-
-    def _key_schema(self) -> T.StructType:
-        by_name = {f.name: f for f in self.schema.fields}
-        return T.StructType(
-            [
-                T.StructField(RUN, T.StringType()),
-                T.StructField("full", T.BooleanType()),
-                T.StructField(COMMITTED, T.StringType()),
-            ]
-            + [by_name[c] for c in self.partition_cols]
-        )
-
-    def _write(self, df: DataFrame, keys: DataFrame | None, full: bool) -> str:
-        run = new_run_id()
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        if self.partition_cols:
-            # Rows of a partition go to the same writer, so each partition is
-            # one file per writer instead of one per input task; adaptive
-            # execution splits a hot partition (one brand can hold a third of
-            # a week) across several writers and merges small ones.
-            rows = rows.hint("rebalance", *self.partition_cols)
-        writer = rows.withColumns(self._text_keys(lambda c: F.concat(F.lit(MARK), c))).write
-        if self.partition_cols:
-            writer = writer.partitionBy(*self.partition_cols)
-        writer.parquet(f"{self.data_path}/{RUN}={run}")
-        spark = df.sparkSession
-        if keys is None:
-            # The keys of the rows as written, not of a second evaluation.
-            keys = (
-                self._stored(spark, [run]).select(*self.partition_cols).distinct()
-                if self.partition_cols
-                else spark.range(1).select()
-            )
-        manifest = keys.select(
-            F.lit(run).alias(RUN),
-            F.lit(full).alias("full"),
-            F.lit(new_run_id()).alias(COMMITTED),
-            *self.partition_cols,
-        )
-        # One small file per commit: the keys of one run are few.
-        manifest.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.commits_path}/{RUN}={run}"
-        )
-        return run
+    def _keys(self) -> list[T.StructField]:
+        return [self.schema[c] for c in self.partition_cols] or [WHOLE]
 
     def _text_keys(self, change) -> dict:
         """Each text partition column after ``change``."""
-        kinds = {f.name: f.dataType for f in self.schema.fields}
-        return {c: change(F.col(c)) for c in self.partition_cols if kinds[c] == T.StringType()}
-
-    def _stored(self, spark: SparkSession, runs: Sequence[str]) -> DataFrame:
-        """The rows of some runs, with their run; other runs are not even listed."""
-        keys = [f for f in self.schema.fields if f.name in self.partition_cols]
-        schema = T.StructType(
-            [f for f in self.schema.fields if f.name not in self.partition_cols]
-            + [T.StructField(RUN, T.StringType()), *keys]
-        )
-        paths = [f"{self.data_path}/{RUN}={run}" for run in runs]
-        rows = spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
+        return {k.name: change(F.col(k.name)) for k in self._keys() if k.dataType == T.StringType()}
+
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        """All stored rows, placeholders included; None if nothing was ever written."""
+        others = [f for f in self.schema.fields if f.name not in self.partition_cols]
+        try:
+            rows = spark.read.schema(T.StructType([*others, HELD, *self._keys()])).parquet(self.root)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         return rows.withColumns(self._text_keys(lambda c: F.substring(c, len(MARK) + 1, 2**30)))
 
-    def replace_all(self, df: DataFrame) -> str:
-        """Replace the whole table with ``df``; returns the run id."""
-        return self._write(df, None, True)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of the table (empty with the schema if never written)."""
+        rows = self._stored(spark)
+        if rows is None:
+            return spark.createDataFrame([], self.schema)
+        return rows.filter(HELD.name).select(*self.schema.fieldNames())
 
-    def replace_partitions(self, df: DataFrame, keys: DataFrame) -> str:
-        """Replace the partitions listed in ``keys`` with the rows of ``df``.
+    def replace_partitions(self, df: DataFrame, keys: DataFrame) -> None:
+        """Replace the partitions listed in ``keys`` by the rows of ``df``, which all belong there.
 
-        Listed partitions without rows in ``df`` become empty; partitions
-        not listed keep their rows.
+        Listed partitions without rows become empty; partitions not listed keep
+        their rows.  If ``df`` reads this table, checkpoint it first.
         """
         if not self.partition_cols:
             raise ValueError("replace_partitions needs partition columns")
-        keys = keys.select(*self.partition_cols).distinct()
-        run = self._write(df, keys, False)
-        spark = df.sparkSession
-        if len(self._live_runs(self.current_versions(spark))) > self.most_runs:
-            self.compact(spark)
-        return run
-
-    def compact(self, spark: SparkSession) -> str:
-        """Republish the current rows as one full replacement.
-
-        Readers then read only this run and later ones; the older runs stay
-        on storage for a retention job to remove.
-        """
-        return self.replace_all(self.read(spark))
-
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(self._key_schema()).parquet(self.commits_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        self._write(df, keys.select(*self.partition_cols).distinct())
 
-    def _last_full(self, commits: DataFrame):
-        return commits.filter("full").agg(F.max(COMMITTED)).scalar()
-
-    def current_versions(self, spark: SparkSession) -> DataFrame | None:
-        """Per partition key, the run whose rows are current."""
-        commits = self._commits(spark)
-        if commits is None:
-            return None
-        last_full = self._last_full(commits)
-        live = commits.filter(last_full.isNull() | (F.col(COMMITTED) >= last_full))
-        latest = F.max_by(RUN, COMMITTED).alias(RUN)
+    def replace_all(self, df: DataFrame) -> None:
+        """Replace the whole table by ``df``; if that reads this table, checkpoint it first."""
         if not self.partition_cols:
-            return live.agg(latest)
-        return live.groupBy(*self.partition_cols).agg(latest)
-
-    def _live_runs(self, versions: DataFrame) -> list[str]:
-        """The runs that still hold current rows, at most a few more than ``most_runs``."""
-        return [row[RUN] for row in versions.select(RUN).distinct().collect()]
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows of the table (empty with the schema if never written)."""
-        versions = self.current_versions(spark)
-        live = [] if versions is None else self._live_runs(versions)
-        if not live:
-            return spark.createDataFrame([], self.schema)
-        data = self._stored(spark, live).filter(F.col(RUN).isin(live))
-        keys = [RUN, *self.partition_cols]
-        current = data.join(versions, [data[k].eqNullSafe(versions[k]) for k in keys], "left_semi")
-        return current.select(*[f.name for f in self.schema.fields])
+            self._write(df, df.sparkSession.range(1))
+            return
+        stored = self._stored(df.sparkSession)
+        keys = df if stored is None else stored
+        self._write(df, keys.select(*self.partition_cols).distinct().checkpoint())
+
+    def _write(self, df: DataFrame, keys: DataFrame) -> None:
+        names = [k.name for k in self._keys()]
+        whole = {} if self.partition_cols else {WHOLE.name: F.lit(0)}
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        rows = rows.withColumns({HELD.name: F.lit(True), **whole})
+        placeholders = keys.select(
+            *[
+                F.col(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in self.schema.fields
+            ]
+        ).withColumns({HELD.name: F.lit(False), **whole})
+        (
+            rows.unionByName(placeholders)
+            .withColumns(self._text_keys(lambda c: F.concat(F.lit(MARK), c)))
+            # Rows of a partition go to the same writer, so each partition is one
+            # file instead of one per input task; adaptive execution splits a hot
+            # partition (one brand can hold a third of a week) across writers.
+            .hint("rebalance", *names)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*names)
+            .parquet(self.root)
+        )

@@ -54,7 +54,7 @@ class KeyedTotals:
         values = [r[0] for r in touched.collect()]
         held = self.table.read(spark).filter(F.col(self.partition_col).isin(values))
         merged = latest_per_key(held.unionByName(rows), self.keys, [BATCH])
-        self.table.replace_partitions(merged, touched)
+        self.table.replace_partitions(merged.checkpoint(), touched)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest value of every key."""

@@ -122,11 +122,33 @@ def test_json_export_of_empty_report(spark, tmp_path):
     assert spark.read.schema(REPORT).json(out).count() == 0
 
 
-def test_compaction_keeps_the_current_rows(spark, tmp_path):
+def test_a_rerun_without_rows_leaves_none(spark, tmp_path):
+    for t in (table(tmp_path), PublishedTable(str(tmp_path / "whole"), SCHEMA)):
+        t.replace_all(spark.createDataFrame([(D, "M", 1), (None, "", 2), (D, None, 3)], SCHEMA))
+        assert t.read(spark).count() == 3
+        t.replace_all(spark.createDataFrame([(D, "B", 4)], SCHEMA))
+        assert [tuple(r) for r in t.read(spark).collect()] == [(D, "B", 4)]
+        t.replace_all(spark.createDataFrame([], SCHEMA))
+        assert t.read(spark).count() == 0
+
+
+def test_empty_text_and_missing_keys_are_partitions_of_their_own(spark, tmp_path):
     t = table(tmp_path)
-    t.replace_all(spark.createDataFrame([(D, "M", 1), (D, "B", 2)], SCHEMA))
-    keys = spark.createDataFrame([(D, "M")], "as_of date, brd_cd string")
-    t.replace_partitions(spark.createDataFrame([(D, "M", 5)], SCHEMA), keys)
-    before = sorted(tuple(r) for r in t.read(spark).collect())
-    t.compact(spark)
-    assert sorted(tuple(r) for r in t.read(spark).collect()) == before == [(D, "B", 2), (D, "M", 5)]
+    rows = [(D, "", 1), (D, None, 2), (None, "M", 3)]
+    t.replace_all(spark.createDataFrame(rows, SCHEMA))
+    assert {tuple(r) for r in t.read(spark).collect()} == set(rows)
+    t.replace_partitions(spark.createDataFrame([], SCHEMA), spark.createDataFrame([(D, None)], "as_of date, brd_cd string"))
+    assert {tuple(r) for r in t.read(spark).collect()} == {rows[0], rows[2]}
+
+
+def test_ingest_of_only_invalid_rows_replaces_earlier_ones(spark, tmp_path):
+    from merchwise.jobs.publishing import read_quarantine, weekly_sales_ingest
+
+    good = sales_row("A1", "M", D, other_measures(1, 1))
+    bad = sales_row(None, "M", D, other_measures(1, 1))
+    target = str(tmp_path / "target")
+    for rows, valid, held in (([good, bad], 1, 1), ([bad, bad], 0, 2), ([good], 1, 0)):
+        source = str(tmp_path / f"source{valid}{held}")
+        spark.createDataFrame(rows, WEEKLY_SALES).write.parquet(f"{source}/weekly_sales.parquet")
+        assert weekly_sales_ingest(spark, source, target).count() == valid
+        assert read_quarantine(spark, target, WEEKLY_SALES).count() == held
