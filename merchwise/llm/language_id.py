@@ -140,7 +140,12 @@ def identify(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, text_col: str = "text", least: float = 0.0
 ) -> DataFrame:
-    """The documents whose language can be told, with a score of at least ``least``."""
+    """The documents whose language can be told, with a score of at least ``least``.
+
+    A model that has learned no language judges none: all documents stay.
+    """
+    if not model.families:
+        return docs
     found = model.column(F.col(text_col))
     return (
         docs.select(F.struct("*").alias("row"), found.alias("found"))

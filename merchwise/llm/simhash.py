@@ -205,9 +205,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents with one of each group of near duplicates: that with the smallest id.
 
-    Keeps all columns.  Documents with a NULL id cannot be told apart and stay.
+    Keeps all columns.  Rows are told apart by id and text, so one that shares its
+    id with a near duplicate stays if its own text is unlike the others.  Rows
+    equal in both count as one and share their fate.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle, distance)
-    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("dropped"))
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = near_duplicates(docs.select(row.alias("id"), F.col(text_col).alias("text")), "id", "text", shingle, distance)
+    dropped = groups.filter("id != component_id").select("id.*").toDF("dropped_id", "dropped_text")
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(dropped, F.col(f"row.{id_col}") == F.col("dropped"), "left_anti").select("row.*")
+    same = F.col(f"row.{id_col}").eqNullSafe(F.col("dropped_id"))
+    same &= F.xxhash64(f"row.{text_col}") == F.col("dropped_text")
+    return rows.join(dropped, same, "left_anti").select("row.*")

@@ -13,25 +13,49 @@ from pyspark.sql import functions as F
 
 # How the byte-pair vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# No split of the pattern reaches over a space after something else.
-BORDER = re.compile(r"(?<=\S) ")
+# Marks, without the apostrophe, which some words keep.
+MARKS = r"!-&(-/:-@\[-^`{-~‐-‧、-〃〈-】！-／：-＠"
+# No split of the pattern reaches over a space after something else, or from a
+# letter or digit to a mark or back.
+BORDER = re.compile(rf"(?<=\S) |(?<=[{MARKS}])(?=[^\W_])|(?<=[^\W_])(?=[{MARKS}])")
+# The pattern keeps its place at every character of white space, and a very long run
+# would overflow the stack.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Characters of a segment, about.
 SEGMENT = 800
 EDITS = "array<struct<start:int,length:int,text:string>>"
 
 
-@lru_cache(maxsize=2)
-def encoding(path: str):
+@lru_cache(maxsize=4)
+def encoding(path: str, pattern: str = PATTERN):
     """The encoding of a file of base64 tokens and their ranks."""
     import tiktoken
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def count_tokens(path: str, text: str) -> int:
+    """Tokens of a text.
+
+    The pattern takes a run of white space as one piece, but for its last
+    character if something follows.  A long run is encoded so without it.
+    """
+    total, start = 0, 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding(path).encode_ordinary(text[start : run.start()]))
+        total += len(encoding(path, "(?s:.+)").encode_ordinary(text[run.start() : end]))
+        start = end
+    return total + len(encoding(path).encode_ordinary(text[start:]))
 
 
 def cut(text: str) -> list[str]:
-    """Segments that encode apart as they do together."""
+    """Segments that encode apart as they do together.
+
+    A run of letters without a space or mark, or of white space, stays whole.
+    """
     parts, start = [], 0
     while len(text) - start > SEGMENT and (border := BORDER.search(text, start + SEGMENT)):
         parts.append(text[start : border.start()])
@@ -53,8 +77,7 @@ class CountedText:
 
     def _count(self, parts: list[str]) -> np.ndarray:
         self.encoded += sum(map(len, parts))
-        encode = encoding(self.path).encode_ordinary
-        return np.array([(len(part), len(encode(part))) for part in parts], np.int64)
+        return np.array([(len(part), count_tokens(self.path, part)) for part in parts], np.int64)
 
     def _build(self, leaves: np.ndarray) -> None:
         self.width = 1 << max(0, len(leaves) - 1).bit_length()

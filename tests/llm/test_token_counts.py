@@ -6,7 +6,7 @@ import random
 from merchwise.llm.token_counts import SEGMENT, CountedText, count_edited, encoding
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-BITS = ["the", " of", " ", "  ", "\n", " 12", "'s", "漢", " don't", "...", "\t ", "é", " word", "\x1c", "\x85"]
+BITS = ["the", " of", " ", "  ", "\n", " 12", "'s", "漢", " don't", "...", "\t ", "é", " word", "\x1c", "\x85", "，", "a.b", "½", "x2_", "('s)", "-'t"]
 
 
 def text_of(rng, most):
@@ -51,3 +51,23 @@ def test_edited_table(spark):
             text = text[:start] + (new or "") + text[start + length :]
         assert (r.text, r.n_tokens) == (text, len(encode(text)))
     assert count_edited(df.limit(0), VOCABULARY).count() == 0
+
+
+def test_long_white_space_counts_as_the_library_does():
+    plain = encoding(VOCABULARY).encode_ordinary
+    for text in (" " * 20_000, "a" + "\n " * 9_000 + "b", "x" + "\t" * 15_000 + "." + " " * 12_000 + "'s y"):
+        assert CountedText(VOCABULARY, text).tokens == len(plain(text))
+    assert CountedText(VOCABULARY, "a " + " " * 5_000_000 + "b").tokens > 1000
+
+
+def test_edits_in_texts_without_spaces_stay_local():
+    rng = random.Random(4)
+    # Made-up text of Chinese characters with marks and numbers.
+    parts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(rng.randrange(2, 40))) for _ in range(3000)]
+    text = "".join(part + rng.choice(["，", "。", "！", "12", "(a)", "'s", "、"]) for part in parts)
+    counted = CountedText(VOCABULARY, text)
+    counted.encoded = 0
+    counted.edit(30_000, 1, "改")
+    text = text[:30_000] + "改" + text[30_001:]
+    assert counted.text == text and counted.encoded < 4 * SEGMENT
+    assert counted.tokens == len(encoding(VOCABULARY).encode_ordinary(text))
