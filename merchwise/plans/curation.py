@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchwise.operators.aggregates import latest_per_key, style_week_rollup
 from merchwise.operators.joins import join_sales_products
+from merchwise.plans.quality import clean_code
 from merchwise.schemas import PRODUCTS, WEEKLY_SALES
 from merchwise.sinks.published import PublishedTable
 
@@ -119,6 +120,87 @@ def merge_products(spark: SparkSession, master: PublishedTable, delivery: DataFr
     master.replace_all(merged.checkpoint())
 
 
+def merge_product_versions(spark: SparkSession, versions: PublishedTable, delivery: DataFrame) -> None:
+    """Add a delivery to the stored product versions, in whatever order deliveries come.
+
+    Exact copies count once.  All versions are kept, also those that change
+    nothing: one that arrives late may still come between two of them.
+    """
+    rows = delivery.select(*versions.schema.fieldNames()).filter(F.col("prdt_cd").isNotNull())
+    versions.replace_all(versions.read(spark).unionByName(rows).distinct().checkpoint())
+
+
+def product_periods(versions: DataFrame) -> DataFrame:
+    """The period in which each version of a product was valid.
+
+    A version equal to the one before it starts no new period.  ``valid_to`` is
+    the start of the next period, NULL for the last.
+    """
+    order = Window.partitionBy("prdt_cd").orderBy("upd_ts")
+    others = [c for c in versions.columns if c not in ("prdt_cd", "upd_ts")]
+    values = F.struct(*others)
+    # Versions with the same time count as one: the one with the greatest values.
+    single = latest_per_key(versions, ["prdt_cd", "upd_ts"], others)
+    starts = (
+        single.withColumn("_before", F.lag(values).over(order))
+        .filter(~values.eqNullSafe(F.col("_before")))
+        .withColumn("valid_to", F.lead("upd_ts").over(order))
+    )
+    return starts.select("prdt_cd", F.col("upd_ts").alias("valid_from"), "valid_to", *others)
+
+
+REPAIRS = T.StructType(
+    [
+        T.StructField("column_name", T.StringType()),
+        T.StructField("old_value", T.StringType()),
+        T.StructField("new_value", T.StringType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def repaired_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales rows with a full key, with ``new_<column>`` for each repaired key column.
+
+    A product code that the master does not know is trimmed and upper-cased if
+    the master knows that form.  Brand codes are always cleaned so, and dates
+    move to the Sunday that ends their week.
+    """
+    codes = products.select(F.col("prdt_cd").alias("code")).dropna().distinct()
+    exact, clean = codes.withColumnRenamed("code", "exact"), codes.withColumnRenamed("code", "clean")
+    known = (
+        sales.dropna(subset=list(FACT_KEY))
+        .join(exact, F.col("prdt_cd") == F.col("exact"), "left")
+        .join(clean, clean_code(F.col("prdt_cd")) == F.col("clean"), "left")
+    )
+    return known.select(
+        *sales.columns,
+        F.coalesce("exact", "clean", "prdt_cd").alias("new_prdt_cd"),
+        clean_code(F.col("brd_cd")).alias("new_brd_cd"),
+        F.date_add("end_dt", (8 - F.dayofweek("end_dt")) % 7).alias("new_end_dt"),
+    )
+
+
+def repair_record(repaired: DataFrame) -> DataFrame:
+    """Every changed value of ``repaired_sales`` with its old and new form, and its rows."""
+    values = F.array(
+        *(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).cast("string").alias("old_value"),
+                F.col(f"new_{c}").cast("string").alias("new_value"),
+            )
+            for c in FACT_KEY
+        )
+    )
+    return (
+        repaired.select(F.explode(F.filter(values, lambda v: v.old_value != v.new_value)).alias("change"))
+        .groupBy("change")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("change.*", "rows")
+    )
+
+
 MART_PARTITIONS = ("end_dt", "brd_cd")
 LANDING_PARTITION = "end_dt"
 
