@@ -12,79 +12,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchwise.llm.character_map import SPACE, CharacterMap
 from merchwise.llm.wordcache import WordCache
 
 # A piece: its id, and where it begins and ends in the UTF-8 bytes of its source.
 PIECE = np.dtype([("id", "<i4"), ("begin", "<i4"), ("end", "<i4")])
 # A word with the spaces before it, or spaces at the end.
-WORDS = re.compile(" +[^ ]*")
+WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Documents that leave a task together.
 ROWS = 500
 
 
 class PieceCodec:
-    """A SentencePiece model that encodes word by word and keeps source offsets.
+    """A SentencePiece model that keeps source offsets.
 
-    The library normalises a word by the longest prefixes in the model's
-    compiled character map and records which source bytes each normalised
-    character comes from; its pieces are projected back through that alignment.
-    Words may be encoded apart if the map leaves spaces alone and no piece has
-    a space after another character.  Otherwise a text is one word.
+    A text is normalised here, by the longest prefixes in the model's compiled
+    character map, which records the source bytes of each normalised one.  The
+    model then encodes the normal form, and the alignment projects its pieces
+    back to the source.  The words of a normal form are encoded apart if no
+    piece has a space after another character.  Otherwise it is one word.
     """
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
         self.model = SentencePieceProcessor(model_file=path)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.written = [piece.replace("▁", " ") for piece in pieces]
+        with open(path, "rb") as file:
+            proto = ModelProto.FromString(file.read())
+        spec = proto.normalizer_spec
+        if proto.trainer_spec.treat_whitespace_as_suffix or not spec.escape_whitespaces:
+            raise ValueError("models that write spaces after words, or as they are, are not supported")
+        kept = [p.piece for p in proto.pieces if p.type == p.USER_DEFINED]
+        self.map = CharacterMap(
+            spec.precompiled_charsmap, kept, spec.add_dummy_prefix, spec.remove_extra_whitespaces
+        )
+        # The same pieces for texts that are normalised already.
+        spec.precompiled_charsmap = b""
+        spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
+        self.plain = SentencePieceProcessor(model_proto=proto.SerializeToString())
+        self.written = [p.piece for p in proto.pieces]
         self.sizes = [len(piece.encode()) for piece in self.written]
-        self.by_word = self.model.normalize(" a  b ") == "▁▁a▁▁b▁" and not any(
-            "▁" in piece.lstrip("▁") for piece in pieces
+        self.by_word = SPACE in self.written and not any(
+            SPACE in piece.lstrip(SPACE) for piece in self.written
         )
-        self.space = self.model.piece_to_id("▁")
         self.words = WordCache(self._encode_word)
 
-    def _encode(self, text: str) -> bytes:
-        pieces = self.model.encode(text, return_type="proto").pieces
-        return np.array([(p.id, p.begin, p.end) for p in pieces], PIECE).tobytes()
-
     def _encode_word(self, word: str) -> bytes:
-        """Pieces of a space and a word, with offsets from the word's start.
-
-        If the pieces spell the word, its normal form is the word itself and
-        each piece is as long as it is written.  Otherwise the library projects
-        the pieces through its alignment.
-        """
-        if not word:
-            return np.array([(self.space, 0, 0)], PIECE).tobytes()
-        ids = self.model.encode(word)
-        if "".join([self.written[i] for i in ids]) != f" {word}":
-            return self._encode(word)
-        found, end = array("i"), -1  # the space before the word
+        """Pieces of a normalised word, with offsets in its own bytes."""
+        ids = self.plain.encode(word)
+        if "".join([self.written[i] for i in ids]) != word:  # bytes or unknown characters
+            pieces = self.plain.encode(word, return_type="proto").pieces
+            return np.array([(p.id, p.begin, p.end) for p in pieces], PIECE).tobytes()
+        found, end = array("i"), 0
         for i in ids:
             begin, end = end, end + self.sizes[i]
-            found.extend((i, max(begin, 0), end))
+            found.extend((i, begin, end))
         return found.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The pieces of a text, without begin and end ids, as an array of ``PIECE``."""
-        if not text or not self.by_word or "▁" in text:
-            return np.frombuffer(self._encode(text), PIECE)
-        # The model puts a space before a text, so every word is a space and more.
-        if "  " in text or text[0] == " ":
-            words = [word[1:] for word in WORDS.findall(" " + text)]
-        else:
-            words = text.split(" ")
-        found = [self.words[word] for word in words]
+        normal, source = self.map.normalise(text)
+        if not normal:
+            return np.zeros(0, PIECE)
+        found = [self.words[word] for word in (WORDS.findall(normal) if self.by_word else [normal])]
         pieces = np.frombuffer(b"".join(found), PIECE).copy()
         after = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // PIECE.itemsize)
-        # A word ends where its last piece does; its space takes one byte more.
-        lengths = pieces["end"][after - 1] + 1
-        starts = np.repeat(np.cumsum(lengths) - lengths, np.diff(after, prepend=0)).astype("<i4")
-        pieces["begin"] += starts
-        pieces["end"] += starts
-        pieces["begin"][after[:-1]] -= 1  # the spaces that are in the text
+        lengths = pieces["end"][after - 1]  # a word ends where its last piece does
+        starts = np.repeat(np.cumsum(lengths, dtype=np.int64) - lengths, np.diff(after, prepend=0))
+        pieces["begin"] = source[pieces["begin"] + starts]
+        pieces["end"] = source[pieces["end"] + starts]
         return pieces
 
 
