@@ -81,49 +81,52 @@ def closest_filters(units: np.ndarray, codes: int, filters: int) -> np.ndarray:
 def _decode(
     codes: int, filters: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Every vector once for each of its filters, with the filters before that one."""
+    """Every vector once for each of its filters, with all of them, as it is stored."""
     for batch in batches:
         vectors = batch.column(1)
         sizes = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         for size in np.unique(sizes[sizes > 0]):
             own = batch.filter(pa.array(sizes == size))
-            kind = own.column(1).type.value_type.to_pandas_dtype()
+            kind = "<f4" if own.column(1).type.value_type == pa.float32() else "<f8"
             flat = own.column(1).flatten().to_numpy(zero_copy_only=False).astype(kind)
             good, units = unit_rows(flat.reshape(-1, size))
-            blobs = [x.tobytes() for x in flat.reshape(-1, size)[good].astype(np.float64)]
-            ids = own.column(0).take(pa.array(good))
+            blobs = [x.tobytes() for x in flat.reshape(-1, size)[good]]
+            ids, copies = (own.column(i).take(pa.array(good)) for i in (0, 2))
             for start in range(0, len(good), 512):
                 lists = closest_filters(units[start : start + 512], codes, filters)
-                row, nth = (x.ravel() for x in np.indices(lists.shape))
+                row = np.repeat(np.arange(len(lists)), lists.shape[1])
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(row + start)),
+                        copies.take(pa.array(row + start)),
                         pa.array(np.full(len(row), size, np.int32)),
                         pa.array(lists.ravel()),
                         pa.array([blobs[i + start] for i in row], pa.binary()),
-                        pa.array([lists[i, :n].tobytes() for i, n in zip(row, nth)], pa.binary()),
+                        pa.array([lists[i].tobytes() for i in row], pa.binary()),
                     ],
-                    ["id", "size", "filter", "vector", "earlier"],
+                    ["id", "copies", "size", "filter", "vector", "filters"],
                 )
 
 
-def _first_shared(earlier: list[bytes]) -> np.ndarray:
-    """Whether two members of a bucket have met in no earlier one."""
-    lists = [np.frombuffer(x, "<i4") for x in earlier]
+def _first_shared(filters: list[bytes], own: int) -> np.ndarray:
+    """Whether two members of the bucket of filter ``own`` share no lower filter."""
+    lists = [x[x < own] for x in (np.frombuffer(x, "<i4") for x in filters)]
     names, columns = np.unique(np.concatenate(lists), return_inverse=True)
     has = np.zeros((len(lists), len(names)), np.float32)
     has[np.repeat(np.arange(len(lists)), [len(x) for x in lists]), columns] = 1
     return has @ has.T == 0
 
 
-def _compare(similarity: float, key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def _compare(similarity: float, kind: str, key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """A bucket's members with a link: the lowest member reached, and links counted here.
 
-    Two vectors may meet in several buckets; only their first one counts the link.
+    Two vectors may meet in several buckets; only their first one counts the
+    link, once for each copy of the other vector.
     """
     rows = rows.sort_values("id", ignore_index=True)
     ids = rows["id"].to_numpy()
-    _, units = unit_rows(np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(len(rows), -1))
+    flat = np.frombuffer(b"".join(rows["vector"]), kind)
+    _, units = unit_rows(flat.reshape(len(rows), -1))
     near = units @ units.T >= similarity
     np.fill_diagonal(near, False)
     if key[2] != key[3]:
@@ -133,14 +136,14 @@ def _compare(similarity: float, key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     near, ids = near[np.ix_(linked, linked)], ids[linked]
     if not len(ids):
         return pd.DataFrame({"id": ids, "low": ids, "links": np.zeros(0, np.int64)})
-    counted = near & _first_shared(list(rows["earlier"][linked]))
+    counted = near & _first_shared(list(rows["filters"][linked]), key[1])
     low = np.arange(len(ids))
     while True:
         lower = np.minimum(low, np.where(near, low, len(low)).min(axis=1))
         if (lower == low).all():
             break
         low = lower
-    return pd.DataFrame({"id": ids, "low": ids[low], "links": counted.sum(axis=1)})
+    return pd.DataFrame({"id": ids, "low": ids[low], "links": counted @ rows["copies"].to_numpy()[linked]})
 
 
 def near_vectors(
@@ -158,14 +161,15 @@ def near_vectors(
     and of different lengths have no link.  An id counts once, with its
     smallest vector if its rows differ; rows with a NULL id are left out.
 
-    Each vector goes to the ``filters`` filters that it is closest to: its own
-    score of the last one is the threshold that the others exceed.  Vectors that
-    meet in a filter are compared exactly, so every link is true, and with more
-    filters fewer are missed.  The number of filters grows
-    with the table, so an average bucket stays small, and beyond ``FEW`` vectors
-    each goes to more than ``filters`` of them; see ``filter_counts``.  A bucket of more than
-    ``BLOCK`` vectors is compared in pairs of parts by separate tasks, and only
-    counts and connecting links leave a task, never all pairs.
+    Equal vectors are merged first and compared as one.  Each vector goes to the
+    ``filters`` filters that it is closest to: its own score of the last one is
+    the threshold that the others exceed.  Vectors that meet in a filter are
+    compared exactly, so every link is true, and with more filters fewer are
+    missed.  The number of filters grows with the table, so an average bucket
+    stays small, and beyond ``FEW`` vectors each goes to more than ``filters`` of
+    them; see ``filter_counts``.  A bucket of more than ``BLOCK`` vectors is
+    compared in pairs of parts by separate tasks, and only counts and connecting
+    links leave a task, never all pairs.
     """
     shared_dir(vectors.sparkSession)
     rows = (
@@ -173,11 +177,17 @@ def near_vectors(
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.min(vector_col).alias("vector"))
     )
-    codes, filters = filter_counts(vectors.count(), filters)
+    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    distinct = (
+        rows.filter(finite & F.exists("vector", lambda x: x != 0))
+        .groupBy("vector")
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    )
+    codes, filters = filter_counts(distinct.count(), filters)
     kind = rows.schema["id"].dataType.simpleString()
-    met = rows.mapInArrow(
+    met = distinct.select("first", "vector", "copies").mapInArrow(
         partial(_decode, codes, filters),
-        f"id {kind}, size int, filter int, vector binary, earlier binary",
+        f"id {kind}, copies long, size int, filter int, vector binary, filters binary",
     )
     parts = (
         met.groupBy("size", "filter")
@@ -192,25 +202,30 @@ def near_vectors(
         .withColumn("first", F.least("part", "other"))
         .withColumn("last", F.greatest("part", "other"))
     )
+    stored = "<f4" if rows.schema["vector"].dataType.elementType.simpleString() == "float" else "<f8"
 
     def compare(key: tuple, bucket: pd.DataFrame) -> pd.DataFrame:
-        return _compare(similarity, key, bucket)
+        return _compare(similarity, stored, key, bucket)
 
     found = (
         dealt.groupBy("size", "filter", "first", "last")
         .applyInPandas(compare, f"id {kind}, low {kind}, links long")
         .checkpoint()
     )
-    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
-    groups = connected_components(found, "id", "low").withColumnRenamed("node", "id")
+    links = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
+    groups = connected_components(found, "id", "low").withColumnRenamed("node", "first")
+    # A vector without copies stands for itself.
+    merged = rows.join(distinct.filter("copies > 1"), "vector", "left").select(
+        "id", F.coalesce("first", "id").alias("first"), (F.coalesce("copies", F.lit(1)) - 1).alias("others")
+    )
+    component = F.coalesce("component", "first")
     return (
-        rows.select("id")
-        .join(links, "id", "left")
-        .join(groups, "id", "left")
+        merged.join(links, "first", "left")
+        .join(groups, "first", "left")
         .select(
             F.col("id").alias(id_col),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
-            F.col("component").isNull().alias("kept"),
+            (F.col("others") + F.coalesce("links", F.lit(0))).alias("n_links"),
+            component.alias("component_id"),
+            (F.col("id") == component).alias("kept"),
         )
     )

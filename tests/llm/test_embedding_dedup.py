@@ -5,6 +5,7 @@ import pytest
 
 from merchwise.llm import embedding_dedup
 from merchwise.llm.embedding_dedup import closest_filters, filter_counts, near_vectors
+from merchwise.llm.jobs import near_duplicate_vectors
 
 
 def brute(ids, vectors, similarity=0.9):
@@ -46,6 +47,29 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
     assert all(got[i].n_links == want[i] for i in tight_ids)
 
 
+@pytest.mark.parametrize("kind", ["float", "double", "int"])
+def test_copies_count_as_links(spark, kind):
+    # 700 copies of one vector, 3 of a near one, 2 of another direction and 2 without any.
+    vectors = [[9, 1, 0, 0]] * 700 + [[9, 2, 0, 0]] * 3 + [[0, 0, 5, -5]] * 2 + [[0, 0, 0, 0]] * 2 + [[-9, 0, 0, 1]]
+    number = int if kind == "int" else float
+    rows = [(900 - i, [number(x) for x in v]) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+    got = {r.vec_id: tuple(r)[1:] for r in near_vectors(df).collect()}
+    assert len(got) == len(rows)
+    assert {got[i] for i in range(201, 901)} == {(702, 198, False)}
+    assert [got[i] for i in (198, 199, 200)] == [(702, 198, True), (702, 198, False), (702, 198, False)]
+    assert [got[i] for i in (196, 197)] == [(1, 196, True), (1, 196, False)]
+    assert all(got[i] == (0, i, True) for i in (193, 194, 195))
+
+
+def test_job_columns(spark, tmp_path):
+    rows = [(3, [1.0, 0.0], 1), (4, [1.0, 0.1], 2), (5, [0.0, 1.0], None), (6, None, 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    df.write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = sorted(tuple(r) for r in near_duplicate_vectors(spark, str(tmp_path)).collect())
+    assert got == [(3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True), (6, 0, 6, True)]
+
+
 def test_an_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vectors(df).count() == 0
