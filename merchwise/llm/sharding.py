@@ -56,35 +56,37 @@ def assign_shards(
 
     Returns the documents with ``shard``, ``slot`` (0, 1, 2, ... within the
     shard) and ``grown_shard``, the shard with one more shard; these replace
-    columns of the same names.  Only the id decides the shard: equal ids share
+    columns of the same names, in capitals or not.  Only the id decides the shard: equal ids share
     one.  A NULL id is a key like any other.
 
     No task sees a whole shard: rows are numbered within ``SLOT_PARTS`` parts
     of it, and each part starts where the earlier ones end.
     """
+    # Longer than any name in the table, so that no column is hidden.
+    part, start, nth = ("_" * max(map(len, docs.columns)) + name for name in ("part", "start", "nth"))
     key = F.xxhash64(F.col(id_col))
     place = [
         jump_hash(key, shards).alias("shard"),
-        F.pmod(F.hash(F.col(id_col)), F.lit(SLOT_PARTS)).alias("_part"),
+        F.pmod(F.hash(F.col(id_col)), F.lit(SLOT_PARTS)).alias(part),
     ]
-    own = [c for c in docs.columns if c not in ("shard", "slot", "grown_shard")]
+    own = [c for c in docs.columns if c.lower() not in ("shard", "slot", "grown_shard")]
     rows = docs.select(*own, jump_hash(key, shards + 1).alias("grown_shard"), *place)
     starts = (
         docs.select(*place)
-        .groupBy("shard", "_part")
+        .groupBy("shard", part)
         .agg(F.count(F.lit(1)).alias("rows"))
         .selectExpr(
             "shard",
-            "_part",
-            "sum(rows) OVER (PARTITION BY shard ORDER BY _part) - rows AS _start",
+            part,
+            f"sum(rows) OVER (PARTITION BY shard ORDER BY {part}) - rows AS {start}",
         )
     )
     text = F.coalesce(F.col(text_col), F.lit(""))
-    order = Window.partitionBy("shard", "_part").orderBy(id_col, F.octet_length(text), F.crc32(text))
-    numbered = rows.withColumn("_nth", F.row_number().over(order) - 1)
-    return numbered.join(starts, ["shard", "_part"]).select(
+    order = Window.partitionBy("shard", part).orderBy(id_col, F.octet_length(text), F.crc32(text))
+    numbered = rows.withColumn(nth, F.row_number().over(order) - 1)
+    return numbered.join(starts, ["shard", part]).select(
         *own,
         "shard",
-        (F.col("_start") + F.col("_nth")).cast("long").alias("slot"),
+        (F.col(start) + F.col(nth)).cast("long").alias("slot"),
         "grown_shard",
     )

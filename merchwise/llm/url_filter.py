@@ -38,8 +38,43 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def _without_dots(path: Column) -> Column:
+    """A path in which ``.`` and ``..`` have been followed."""
+
+    def follow(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.array_append(done, part))
+
+    # Dots at the end name a folder, so a slash follows them.
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    first = F.slice(parts, 1, 1)
+    followed = F.array_join(F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), first, follow), "/")
+    return F.when(path.contains("/."), followed).otherwise(path)
+
+
+def resolve(link: Column, url: Column) -> Column:
+    """The address that a page at ``url`` means by ``link``, without query and fragment.
+
+    NULL if the page has no address, or the link is empty or of a kind such as ``mailto:``.
+    """
+    path = F.regexp_extract(link, r"(?s)^[^?#]*", 0)
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)?", 1))
+    return F.when((site == "") | (link == ""), None).otherwise(
+        F.when(path.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), path)
+        .when(path.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(path.startswith("//"), F.concat(F.regexp_extract(url, "(?s)^(.*?:)//", 1), path))
+        .when(path.startswith("/"), F.concat(site, _without_dots(path)))
+        .when(path == "", F.concat(site, path_of(url)))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, path))))
+    )
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(source, target)``: the canonical address and the redirect that pages themselves name."""
+    """``(source, target)``: the canonical address and the redirect that pages themselves name.
+
+    Relative links are resolved against the page's own url; see ``resolve``.
+    """
     html = F.col(html_col)
     canonical = F.regexp_extract(
         F.regexp_extract(html, r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0),
@@ -48,12 +83,13 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     )
     refresh = F.regexp_extract(
         F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>", 0),
-        r"(?i)\burl=([^\"'\s>]+)",
+        r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)",
         1,
     )
-    return pages.select(
-        F.col(url_col).alias("source"), F.explode(F.array(canonical, refresh)).alias("target")
-    ).filter("target LIKE '%://%'")
+    found = pages.select(F.col(url_col).alias("source"), F.explode(F.array(canonical, refresh)).alias("link"))
+    return found.select("source", resolve(F.col("link"), F.col("source")).alias("target")).filter(
+        "target IS NOT NULL"
+    )
 
 
 def judge_pages(

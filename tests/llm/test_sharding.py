@@ -1,9 +1,11 @@
 """Shards against a plain loop over the published algorithm."""
 
+import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from merchwise.llm.jobs import document_shards
 from merchwise.llm.sharding import assign_shards, jump_hash
 
 
@@ -38,3 +40,21 @@ def test_slots_are_gapless_and_growth_moves_rows_only_to_the_new_shard(spark):
     assert set(slots) == set(range(8))
     assert Counter((r.doc_id, r.text) for r in got) == Counter((i, t) for i, t, _ in rows)
     assert assign_shards(df.limit(0), 8).count() == 0
+
+
+def test_other_columns_stay_whatever_their_names(spark):
+    names = ["_part", "_start", "_nth", "rows", "key", "at"]
+    df = spark.createDataFrame([(7, "a", *"uvwxyz", 9)], ["doc_id", "text", *names, "Shard"])
+    (got,) = assign_shards(df, 8).collect()
+    assert [got[n] for n in names] == list("uvwxyz")
+    assert got.asDict().keys() == {"doc_id", "text", *names, "shard", "slot", "grown_shard"}
+
+
+def test_job_columns(spark, tmp_path):
+    texts = [None, "", "é", "abc", "abc"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(document_shards(spark, str(tmp_path)).collect())
+    assert [r.doc_id for r in got] == list(range(5))
+    for r, text in zip(got, texts):
+        data = (text or "").encode()
+        assert (r["size"], r.text_crc32, r.law) == (len(data) + 1, zlib.crc32(data), "key")

@@ -1,6 +1,10 @@
 """Verdicts of made-up pages, links and rules worked out by hand."""
 
-from merchwise.llm.url_filter import judge_pages, page_links
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
+
+from merchwise.llm.url_filter import judge_pages, page_links, resolve
 
 RULES = [
     ("com", "/", "allow"),
@@ -52,4 +56,19 @@ def test_links_named_by_pages(spark):
     assert {tuple(r) for r in page_links(df).collect()} == {
         ("http://c.org/", "https://a.org/x"),
         ("http://c.org/", "http://b.org/y"),
+        ("http://d.org/", "http://d.org/own"),
     }
+    quoted = """<meta content="0; URL = '/new'" http-equiv='Refresh'>"""
+    df = spark.createDataFrame([("http://e.org/a/b", quoted)], "url string, html string")
+    assert [r.target for r in page_links(df).collect()] == ["http://e.org/new"]
+
+
+def test_relative_links_resolve_as_in_browsers(spark):
+    urls = ["https://a.org/x/y/z.html?q=1#f", "https://a.org", "https://a.org/x/"]
+    links = ["b", "./b", "../b", "../../../b", "/b/../c/./d", "//b.org/e", "http://b.org/e", "../", "..", ".", "b/c/"]
+    df = spark.createDataFrame([(link, url) for link in links for url in urls], "link string, url string")
+    for r in df.select("*", resolve(F.col("link"), F.col("url")).alias("got")).collect():
+        assert r.got == urljoin(r.url, r.link), r
+    df = spark.createDataFrame([("?p=2", urls[0]), ("mailto:a", urls[0]), ("", urls[0]), ("b", "x"), ("b", None)], df.schema)
+    got = [r[0] for r in df.select(resolve(F.col("link"), F.col("url"))).collect()]
+    assert got == ["https://a.org/x/y/z.html", None, None, None, None]
