@@ -91,11 +91,12 @@ def restated_rows_audit(sales: DataFrame) -> DataFrame:
     """Keys loaded more than once with different figures, first and last net amount.
 
     Among versions loaded at the same first (or last) time the largest net
-    amount counts, NULL only when all of them are NULL.  The window and the
-    grouping share one partitioning by key, so this costs one shuffle after
-    the exact repeats are collapsed.
+    amount counts, NULL only when all of them are NULL.  Rows are shuffled once,
+    by key: exact repeats are collapsed, versions compared and keys grouped
+    where they then lie.
     """
-    distinct = sales.select(*FACT_COLUMNS).filter(_key_not_null()).distinct()
+    by_key = sales.select(*FACT_COLUMNS).filter(_key_not_null()).repartition(*FACT_KEY)
+    distinct = by_key.distinct()
     w = Window.partitionBy(*FACT_KEY)
     rows = distinct.select(
         *FACT_KEY,
