@@ -54,9 +54,11 @@ def demand_forecast(
     Candidates blend the naive forecast (this week's units) with a k-week
     moving average or with the same season a year earlier.  Each is compared
     with the naive forecast in every one of the ``backtest_weeks`` before
-    ``as_of``; the best replaces it only if its gain is at least twice the
-    gain's standard error over these weeks.  Weeks after ``as_of`` are never
-    read.  Sales without a style form a group of their own.
+    ``as_of``.  The forecast is for a single week, in which it should not be
+    worse than the naive one, so the steadiest gain wins, not the largest: the
+    candidate whose mean gain is the most standard errors above zero, and at
+    least two.  Weeks after ``as_of`` are never read.  Sales without a style
+    form a group of their own.
     """
     as_of = as_date(as_of)
     series = style_weeks(tables, end=as_of).select(
@@ -74,14 +76,14 @@ def demand_forecast(
         .agg(*[F.avg(naive_error - F.abs(c - F.col("actual"))).alias(f"g{i}") for i, c in enumerate(blends)])
         .collect()
     )
-    chosen, best = F.col("ma1"), 0.0
+    chosen, best = F.col("ma1"), 2.0
     for i, blend in enumerate(blends):
         gains = [row[f"g{i}"] for row in weekly]
         if len(gains) < 2:
             break
         gain, error = statistics.mean(gains), statistics.stdev(gains) / len(gains) ** 0.5
-        if gain > max(best, 2 * error):
-            chosen, best = blend, gain
+        if gain > 0 and gain > best * error:
+            chosen, best = blend, gain / error if error else float("inf")
     return cands.filter(F.col("end_dt") == F.lit(as_of)).select(
         "brd_cd", "style_cd", chosen.cast("double").alias("forecast")
     )

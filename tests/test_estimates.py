@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from merchwise.jobs import estimates
@@ -69,10 +70,12 @@ def test_components_match_union_find(spark, sf001):
             assert got[m] == (root, len(members), len(styles))
 
 
-def test_forecast_beats_naive_on_the_held_out_week(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecast_beats_naive_on_the_held_out_week(spark, data_root, folder):
     as_of = dt.date(2023, 3, 19)
-    fc = estimates.demand_forecast(spark, sf001, as_of)
-    tables = load_tables(spark, sf001)
+    source = f"{data_root}/{folder}"
+    fc = estimates.demand_forecast(spark, source, as_of)
+    tables = load_tables(spark, source)
     sw = style_weeks(tables, start=as_of, end=as_of + dt.timedelta(days=7)).filter(F.col("style_cd").isNotNull())
     now = sw.filter(F.col("end_dt") == as_of).select("brd_cd", "style_cd", F.coalesce("sale_qty", F.lit(0)).alias("naive"))
     nxt = sw.filter(F.col("end_dt") == as_of + dt.timedelta(days=7)).select(
