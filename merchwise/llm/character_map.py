@@ -39,10 +39,12 @@ def compiled_rules(compiled: bytes) -> dict[str, str]:
     return rules
 
 
-def _utf8_sizes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The code point of each character and its number of UTF-8 bytes."""
+def _utf8_sizes(text: str) -> np.ndarray:
+    """The number of UTF-8 bytes of each character."""
+    if text.isascii():
+        return np.ones(len(text), np.int64)
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    return points, 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
+    return 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
 
 
 class CharacterMap:
@@ -89,6 +91,8 @@ class CharacterMap:
         """
         if not text:
             return "", np.zeros(1, np.int64)
+        if not self.trim and not (self.first and self.first.search(text)):
+            return self._unchanged(text)
         new, origin = self._replace(text)
         end = len(text)
         if self.trim:
@@ -105,5 +109,15 @@ class CharacterMap:
         new = new.replace(" ", SPACE)
         if self.prefix:
             new, origin = SPACE + new, np.concatenate([origin[:1], origin])
-        starts = np.concatenate([[0], np.cumsum(_utf8_sizes(text)[1])])
-        return new, starts[np.concatenate([np.repeat(origin, _utf8_sizes(new)[1]), [end]])]
+        starts = np.concatenate([[0], np.cumsum(_utf8_sizes(text))])
+        return new, starts[np.concatenate([np.repeat(origin, _utf8_sizes(new)), [end]])]
+
+    def _unchanged(self, text: str) -> tuple[str, np.ndarray]:
+        """``normalise`` for a text in which only spaces are written differently."""
+        data = np.frombuffer(text.encode(), np.uint8)
+        source = np.repeat(np.arange(len(data)), np.where(data == ord(" "), len(SPACE.encode()), 1))
+        new = text.replace(" ", SPACE)
+        before = np.zeros(0, np.int64)
+        if self.prefix:
+            new, before = SPACE + new, np.zeros(len(SPACE.encode()), np.int64)
+        return new, np.concatenate([before, source, [len(data)]])
