@@ -58,6 +58,16 @@ def test_lists_settle_as_if_looked_at_every_day(spark, odd):
     assert all(r.settled_days == (r.settled_dt - r.end_dt).days for r in got.values())
 
 
+def test_a_long_time_on_a_list_takes_few_blocks(spark):
+    spans = [(a, b) for b in range(1, 40) for a in range(b)] + [(0, 1023), (1, 1024), (511, 513), (3, 3000)]
+    df = spark.createDataFrame(spans, "since long, until long")
+    for r in df.select("*", changes.spans_in_blocks("since", "until").alias("blocks")).collect():
+        places = sorted(p for b in r.blocks for p in range(b.start, b.start + b.size))
+        assert places == list(range(r.since, r.until))
+        assert len(r.blocks) <= 2 * r.until.bit_length()
+        assert all(b.start % b.size == 0 for b in r.blocks)
+
+
 def test_units_received_fill_orders_in_turn(spark):
     sales = [
         {"end_dt": weeks_ago(3), "ac_stor_qty_kor": 4},
