@@ -36,8 +36,12 @@ def clean_code(c: Column) -> Column:
 
 
 def distinct_rows_with_copies(df: DataFrame) -> DataFrame:
-    """One row per distinct full row with ``copies``, the number of equal rows."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    """One row per distinct full row with ``copies``, the number of equal rows.
+
+    Most rows occur once, so they are shuffled before they are counted: counting
+    in the reading tasks too would hold all they read in memory.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
 
 
 def weekly_sales_dedup_exact(sales: DataFrame) -> DataFrame:

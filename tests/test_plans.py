@@ -6,7 +6,9 @@ import datetime as dt
 import io
 import re
 
-from merchwise.jobs import analytics, reports
+from merchwise.jobs import analytics, quality, reports
+from merchwise.operators.aggregates import latest_sales
+from merchwise.sources.tables import scan_weekly_sales
 
 
 def executed_plan(df) -> str:
@@ -66,3 +68,12 @@ def test_no_python_udfs_or_cartesian_products(spark, sf001):
 def test_top_n_is_limited_per_task_before_the_shuffle(spark, sf001):
     plan = executed_plan(analytics.weekly_top_styles(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def before_first_shuffle(df) -> str:
+    """What tasks do with the rows they read, before they shuffle them by key."""
+    return formatted(df).split("== Initial Plan ==")[-1].split("\n\n")[0].rsplit("Exchange", 1)[1]
+
+
+def test_exact_repeats_are_counted_after_the_shuffle(spark, sf001):
+    assert "Aggregate" not in before_first_shuffle(quality.weekly_sales_dedup_exact(spark, sf001))
