@@ -43,6 +43,8 @@ def start_weekly_sales_ingest(
     valid = (
         tagged.filter(F.col("reason").isNull())
         .drop("reason")
+        # Otherwise every task sorts all the rows it reads and writes a file for each week.
+        .hint("rebalance", "end_dt")
         .writeStream.format("parquet")
         .partitionBy("end_dt")
         .option("checkpointLocation", f"{checkpoint_root}/valid")

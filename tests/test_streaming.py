@@ -112,3 +112,11 @@ def test_totals_read_few_files_after_many_batches(spark, tmp_path):
     current = KeyedTotals(str(tmp_path), LATE_ROWS, ["brd_cd", "end_dt"]).current(spark)
     assert {r[:2]: tuple(r) for r in current.collect()} == expected
     assert len({f.split("run=")[1].split("/")[0] for f in current.inputFiles() if "/data/" in f}) <= 4
+
+
+def test_stream_ingest_writes_one_file_a_week(spark, tmp_path):
+    for i in range(4):
+        write_file(spark, arrivals()[0], tmp_path / "in", i)
+    run_ingest(spark, tmp_path / "in", tmp_path / "out")
+    files = [f.parent.name for f in (tmp_path / "out").rglob("end_dt=*/*.parquet")]
+    assert files and len(files) == len(set(files))
