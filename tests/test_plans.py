@@ -79,6 +79,10 @@ def test_exact_repeats_are_counted_after_the_shuffle(spark, sf001):
     assert "Aggregate" not in before_first_shuffle(quality.weekly_sales_dedup_exact(spark, sf001))
 
 
+def test_latest_rows_are_chosen_after_the_shuffle(spark, sf001):
+    assert "Aggregate" not in before_first_shuffle(latest_sales(scan_weekly_sales(spark, sf001)))
+
+
 def test_category_sales_are_summed_after_the_shuffle(spark, sf001):
     tree = formatted(analytics.best_sellers_by_category(spark, sf001)).split("\n\n")[0]
     above_join = tree[: tree.index("Join")]
