@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from merchwise.session import shared_dir
+
 # False for placeholders.
 HELD = T.StructField("holds_row", T.BooleanType())
 # The only partition of a table without partition columns.
@@ -81,9 +83,23 @@ class PublishedTable:
             return
         stored = self._stored(df.sparkSession)
         keys = df if stored is None else stored
-        self._write(df, keys.select(*self.partition_cols).distinct().checkpoint())
+        self._write(df, keys.select(*self.partition_cols).distinct())
+
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of a partition to the same writer, so that it is one file and not one per task.
+
+        Adaptive execution splits a large partition across writers.  Streams run
+        without it, and would ignore that hint.
+        """
+        conf, names = rows.sparkSession.conf, [k.name for k in self._keys()]
+        writers = int(conf.get("spark.sql.shuffle.partitions"))
+        if self.partition_cols and conf.get("spark.sql.adaptive.enabled") == "false":
+            return rows.repartition(writers, *names)
+        return rows.hint("rebalance", *names)
 
     def _write(self, df: DataFrame, keys: DataFrame) -> None:
+        shared_dir(df.sparkSession)
+        keys = keys.checkpoint()
         names = [k.name for k in self._keys()]
         whole = {} if self.partition_cols else {WHOLE.name: F.lit(0)}
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
@@ -94,13 +110,9 @@ class PublishedTable:
                 for f in self.schema.fields
             ]
         ).withColumns({HELD.name: F.lit(False), **whole})
+        stored = rows.unionByName(placeholders).withColumns(self._text_keys(lambda c: F.concat(F.lit(MARK), c)))
         (
-            rows.unionByName(placeholders)
-            .withColumns(self._text_keys(lambda c: F.concat(F.lit(MARK), c)))
-            # Rows of a partition go to the same writer, so each partition is one
-            # file instead of one per input task; adaptive execution splits a hot
-            # partition (one brand can hold a third of a week) across writers.
-            .hint("rebalance", *names)
+            self._by_partition(stored)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*names)

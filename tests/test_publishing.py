@@ -152,3 +152,14 @@ def test_ingest_of_only_invalid_rows_replaces_earlier_ones(spark, tmp_path):
         spark.createDataFrame(rows, WEEKLY_SALES).write.parquet(f"{source}/weekly_sales.parquet")
         assert weekly_sales_ingest(spark, source, target).count() == valid
         assert read_quarantine(spark, target, WEEKLY_SALES).count() == held
+
+
+def test_partitions_are_one_file_without_adaptive_execution(spark, tmp_path):
+    table = PublishedTable(str(tmp_path), T.StructType.fromDDL("week int, n long"), ["week"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.range(0, 400, 1, 4).selectExpr("int(id % 3) AS week", "id AS n")
+        table.replace_partitions(df, df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
