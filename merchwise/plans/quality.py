@@ -56,13 +56,17 @@ def _key_not_null() -> Column:
 def weekly_sales_validation_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
     """How many fact rows break each data-quality rule; all seven rules always listed."""
     distinct = distinct_rows_with_copies(sales.select(*FACT_COLUMNS))
-    # Distinct versions per key, counted over the key's own rows (a window
-    # instead of an aggregate joined back, so the fact is read once).
-    versions = F.when(
-        _key_not_null(), F.count(F.lit(1)).over(Window.partitionBy(*FACT_KEY))
-    ).alias("_versions")
+    null_measure = F.lit(False)
+    for m in SALES_MEASURES:
+        null_measure = null_measure | F.col(m).isNull()
+    # All other rules need only the key and the number of its versions.
+    by_key = distinct.groupBy(*FACT_KEY).agg(
+        F.sum("copies").alias("copies"),
+        F.count(F.lit(1)).alias("_versions"),
+        F.sum(F.when(null_measure, F.col("copies")).otherwise(0)).alias("_null_measure"),
+    )
     known = products.select(F.col("prdt_cd").alias("_known")).filter(F.col("_known").isNotNull()).distinct()
-    rows = distinct.select("*", versions).join(known, F.col("prdt_cd") == F.col("_known"), "left")
+    rows = by_key.join(known, F.col("prdt_cd") == F.col("_known"), "left")
     copies = F.col("copies")
 
     def count_if(cond: Column) -> Column:
@@ -72,9 +76,6 @@ def weekly_sales_validation_summary(sales: DataFrame, products: DataFrame) -> Da
     unclean = (F.col("prdt_cd").isNotNull() & (F.col("prdt_cd") != clean_code(F.col("prdt_cd")))) | (
         F.col("brd_cd").isNotNull() & (F.col("brd_cd") != clean_code(F.col("brd_cd")))
     )
-    null_measure = F.lit(False)
-    for m in SALES_MEASURES:
-        null_measure = null_measure | F.col(m).isNull()
     totals = rows.agg(
         count_if(null_key).alias("null key"),
         count_if(F.col("end_dt").isNotNull() & (F.dayofweek("end_dt") != 1)).alias("not sunday"),
@@ -82,9 +83,9 @@ def weekly_sales_validation_summary(sales: DataFrame, products: DataFrame) -> Da
             "unclean code"
         ),
         count_if(F.col("prdt_cd").isNotNull() & F.col("_known").isNull()).alias("unknown product"),
-        count_if(null_measure).alias("null measure"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("exact repeat"),
-        count_if(F.col("_versions") >= 2).alias("restated"),
+        F.coalesce(F.sum("_null_measure"), F.lit(0)).cast("long").alias("null measure"),
+        F.coalesce(F.sum(copies - F.col("_versions")), F.lit(0)).cast("long").alias("exact repeat"),
+        count_if(_key_not_null() & (F.col("_versions") >= 2)).alias("restated"),
     )
     rules = ["null key", "not sunday", "unclean code", "unknown product", "null measure",
              "exact repeat", "restated"]

@@ -79,6 +79,11 @@ def test_exact_repeats_are_counted_after_the_shuffle(spark, sf001):
     assert "Aggregate" not in before_first_shuffle(quality.weekly_sales_dedup_exact(spark, sf001))
 
 
+def test_rules_are_counted_without_a_window_over_whole_rows(spark, sf001):
+    plan = formatted(quality.weekly_sales_validation_summary(spark, sf001))
+    assert "Window" not in plan
+
+
 def test_latest_rows_are_chosen_after_the_shuffle(spark, sf001):
     assert "Aggregate" not in before_first_shuffle(latest_sales(scan_weekly_sales(spark, sf001)))
 
