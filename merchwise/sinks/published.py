@@ -85,15 +85,16 @@ class PublishedTable:
         keys = df if stored is None else stored
         self._write(df, keys.select(*self.partition_cols).distinct())
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
+    def _by_partition(self, rows: DataFrame, partitions: int) -> DataFrame:
         """Bring the rows of a partition to the same writer, so that it is one file and not one per task.
 
-        Adaptive execution splits a large partition across writers.  Streams run
-        without it, and would ignore that hint.
+        Many partitions are dealt out to all writers, since most of the time goes
+        into making their files.  With few, adaptive execution splits a large one
+        across writers.  Streams run without it, and would ignore that hint.
         """
         conf, names = rows.sparkSession.conf, [k.name for k in self._keys()]
         writers = int(conf.get("spark.sql.shuffle.partitions"))
-        if self.partition_cols and conf.get("spark.sql.adaptive.enabled") == "false":
+        if partitions >= writers or (self.partition_cols and conf.get("spark.sql.adaptive.enabled") == "false"):
             return rows.repartition(writers, *names)
         return rows.hint("rebalance", *names)
 
@@ -112,7 +113,7 @@ class PublishedTable:
         ).withColumns({HELD.name: F.lit(False), **whole})
         stored = rows.unionByName(placeholders).withColumns(self._text_keys(lambda c: F.concat(F.lit(MARK), c)))
         (
-            self._by_partition(stored)
+            self._by_partition(stored, keys.count())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*names)

@@ -154,6 +154,15 @@ def test_ingest_of_only_invalid_rows_replaces_earlier_ones(spark, tmp_path):
         assert read_quarantine(spark, target, WEEKLY_SALES).count() == held
 
 
+def test_many_partitions_are_dealt_out_to_all_writers(spark, tmp_path):
+    table = PublishedTable(str(tmp_path), T.StructType.fromDDL("week int, n long"), ["week"])
+    df = spark.range(400).selectExpr("int(id % 40) AS week", "id AS n")
+    table.replace_partitions(df, df)
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
+    assert table.read(spark).count() == 400
+
+
 def test_partitions_are_one_file_without_adaptive_execution(spark, tmp_path):
     table = PublishedTable(str(tmp_path), T.StructType.fromDDL("week int, n long"), ["week"])
     spark.conf.set("spark.sql.adaptive.enabled", "false")
